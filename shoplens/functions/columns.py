@@ -3,7 +3,7 @@ stay inside whole-stage code generation; none is a Python UDF."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -103,3 +103,9 @@ def split_list(c: ColumnOrName, sep: str = ",") -> Column:
     pieces = F.split(col(c), sep)
     trimmed = F.transform(pieces, lambda x: strip_ws(x))
     return F.filter(trimmed, lambda x: x != "")
+
+
+def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a single-row table (a global aggregate such as bounds or
+    totals) to every row of ``df``.  The one row is broadcast; no data is shuffled."""
+    return df.crossJoin(F.broadcast(one_row))

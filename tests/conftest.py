@@ -58,6 +58,8 @@ def _norm(v):
             v = v.item()
         except (ValueError, AttributeError):
             pass
+    if type(v).__name__ == "Decimal":
+        return float(v)
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
     if type(v).__name__ == "datetime":
