@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import month_ordinal, month_start, ordinal_to_month
 from shoplens.operators.calendar import month_spine
+from shoplens.operators.sequence import global_sequence
 from shoplens.operators.versions import current_orders
 from shoplens.sources.tables import read_table
 
@@ -459,41 +460,21 @@ def assign_ids(
 ) -> DataFrame:
     """Gap-free sequence numbers in the total order ``order``, globally and per month.
 
-    No window spans a whole table or month: rows are range-partitioned on the (unique)
-    ordering key, so even a month or day holding a third of all rows is spread evenly.
-    Each row's position inside its sorted range partition comes from
-    ``monotonically_increasing_id`` (partition index in the upper bits); a per-partition
-    count table gives every partition its offset.  The per-month offset comes from a
-    per-month count table, whose size is bounded by the calendar span.
+    The global number comes from :func:`global_sequence` (range partitioning, no
+    single-task window).  Months are contiguous in the order, so the month number is
+    the global number minus the count of all earlier months, taken from a per-month
+    count table whose size is bounded by the calendar span.
     """
-    ranged = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("__id", F.monotonically_increasing_id())
-        .withColumn("__pid", F.shiftright("__id", 33))
-    )
-    part_counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    part_off = part_counts.select(
-        "__pid", F.coalesce(F.sum("__n").over(_before()), F.lit(0)).alias("__poff")
-    )
+    seq = global_sequence(df, order)
     month_counts = df.groupBy(F.col(month_col).alias("__m")).agg(F.count(F.lit(1)).alias("__mn"))
-    month_off = month_counts.select(
-        "__m", F.coalesce(F.sum("__mn").over(_before("__m")), F.lit(0)).alias("__moff")
-    )
-    pos = F.col("__id").bitwiseAND(F.lit((1 << 33) - 1))
-    seq = (F.col("__poff") + pos + 1).cast("bigint")
-    out = (
-        ranged.join(F.broadcast(part_off), "__pid")
-        .withColumn("seq", seq)
-        .join(F.broadcast(month_off), F.col(month_col) == F.col("__m"))
+    before = Window.orderBy("__m").rowsBetween(Window.unboundedPreceding, -1)
+    month_off = month_counts.select("__m", F.coalesce(F.sum("__mn").over(before), F.lit(0)).alias("__moff"))
+    return (
+        seq.join(F.broadcast(month_off), F.col(month_col) == F.col("__m"))
         .withColumn("month_seq", (F.col("seq") - F.col("__moff")).cast("bigint"))
         .withColumn("new_id", F.concat(F.lit(prefix), F.format_string(f"%0{width}d", F.col("seq"))))
+        .drop("__m", "__moff")
     )
-    return out.drop("__id", "__pid", "__poff", "__m", "__moff")
-
-
-def _before(order_col: str = "__pid"):
-    return Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def assign_ids_job(spark: SparkSession, root: str) -> DataFrame:
