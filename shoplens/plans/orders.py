@@ -16,6 +16,8 @@ from shoplens.functions.columns import month_ordinal, month_start, ordinal_to_mo
 from shoplens.operators.calendar import month_spine
 from shoplens.operators.sequence import global_sequence
 from shoplens.operators.versions import current_orders
+from shoplens.sources.keyed import merge_keyed, read_keyed
+from shoplens.sources.storage import run_dir
 from shoplens.sources.tables import read_table
 
 CURRENT_ORDERS_CTE = """cur AS (
@@ -550,3 +552,38 @@ SELECT 'shop' AS source, order_id, customer_id, order_date, status, payment_meth
 UNION ALL
 SELECT 'legacy', order_id, customer_id, order_date, status, payment_method, total_amount FROM packed_orders
 """
+
+
+# --- current state of the change feed ----------------------------------------------------
+
+ORDER_COLUMNS = [
+    "order_id", "customer_id", "order_date", "status", "payment_method", "subtotal", "tax", "shipping",
+    "discount", "total", "created_at", "last_updated",
+]
+
+
+def merge_order_versions(spark: SparkSession, table: str, batch: DataFrame) -> int:
+    """Upsert order versions into a keyed table: the newest ``last_updated`` per order
+    wins.  All versions of an order share its order date, so the table is partitioned by
+    order month and a batch rewrites only the months it touches."""
+    return merge_keyed(
+        spark, table, batch.select(*ORDER_COLUMNS), ["order_id"], [F.col("last_updated").desc()],
+        "order_month", F.date_format("order_date", "yyyy-MM"),
+    )
+
+
+def orders_current_state(spark: SparkSession, root: str, table: str | None = None, batches: int = 3) -> DataFrame:
+    """Merge the change feed in ``batches`` batches of mixed age (so older versions arrive
+    after newer ones) and return the current-state table."""
+    table = table or f"{run_dir(spark, 'orders_current_state')}/table"
+    feed = read_table(spark, root, "shop_orders")
+    bucket = F.pmod(F.xxhash64("order_id", "last_updated"), F.lit(batches))
+    for b in range(batches):
+        merge_order_versions(spark, table, feed.where(bucket == b))
+    return read_keyed(spark, table, "order_month").select(*ORDER_COLUMNS)
+
+
+ORDERS_CURRENT_STATE_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}
+SELECT {", ".join(ORDER_COLUMNS)} FROM cur
+"""
