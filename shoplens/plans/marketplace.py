@@ -59,10 +59,11 @@ def sold_search(
 
 
 def search_parameters(responses: DataFrame) -> tuple[str, dt.datetime]:
-    """Default search for a landed set: the query text of the first response and the
-    newest fetch time (two scalars read from one aggregate)."""
+    """Default search for a landed set: re-run the most recent landed search (newest
+    fetch, then largest response id) as of its fetch time.  Two scalars from one
+    aggregate."""
     row = responses.agg(
-        F.min_by("query", "response_id").alias("q"), F.max("fetched_at").alias("t")
+        F.max_by("query", F.struct("fetched_at", "response_id")).alias("q"), F.max("fetched_at").alias("t")
     ).first()
     return row["q"] or "", row["t"] or dt.datetime(2024, 12, 31)
 
@@ -107,7 +108,7 @@ FROM la WHERE item_id = (SELECT min(item_id) FROM fl)
 
 MARKETPLACE_SOLD_SEARCH_SQL = f"""
 WITH {ITEMS_CTE},
-p AS (SELECT arg_min(query, response_id) AS q, max(fetched_at) AS t FROM listing_responses),
+p AS (SELECT arg_max(query, (fetched_at, response_id)) AS q, max(fetched_at) AS t FROM listing_responses),
 w AS (SELECT unnest(string_split_regex(trim(lower(q)), '\\s+')) AS word FROM p)
 SELECT item_id, title, price, currency, ended_at, response_id
 FROM la, p
