@@ -54,10 +54,18 @@ def current_orders(shop_orders: DataFrame) -> DataFrame:
 
 
 def distinct_lines(order_lines: DataFrame, *cols: str) -> DataFrame:
-    """One row per ``order_item_id`` (repeated rows are exact copies)."""
+    """One row per ``order_item_id`` (repeated rows are exact copies).
+
+    Rows are hash-partitioned by ``order_id`` when it is selected (else by the line id).
+    That single shuffle both removes the copies (a partitioning on a subset of the
+    distinct's keys satisfies it) and leaves the lines clustered for the per-order
+    aggregates and order joins that follow, so those add no second shuffle of lines.
+    """
     if cols and "order_item_id" not in cols:
         cols = ("order_item_id", *cols)
-    return distinct_rows(order_lines, *cols)
+    selected = order_lines.select(*cols) if cols else order_lines
+    key = "order_id" if "order_id" in selected.columns else "order_item_id"
+    return selected.repartition(key).distinct()
 
 
 def newest_vintage(obs: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from shoplens.operators.versions import current_orders
 from shoplens.plans.lines import top_products_job
 from shoplens.plans.orders import CURRENT_ORDERS_CTE, lifetime_value, repeat_rate
 from shoplens.plans.products import low_stock_job
-from shoplens.sources.storage import run_dir, write_parquet
+from shoplens.sources.storage import materialize, run_dir, write_parquet
 from shoplens.sources.tables import read_table
 
 START, END = dt.date(2018, 1, 1), dt.date(2024, 12, 31)
@@ -216,7 +216,8 @@ def marketing_report(spark: SparkSession, root: str, out: str | None = None) ->
     side tables."""
     out = out or run_dir(spark, "marketing_report")
     raw = read_table(spark, root, "shop_orders")
-    cur = current_orders(raw)
+    # Current orders feed five outputs: store them once instead of re-resolving versions.
+    cur = materialize(spark, current_orders(raw), f"{out}/current_orders")
     joined = attach_customer(cur.select("order_id", "customer_id", "total"), read_table(spark, root, "shoppers"), ["channel"])
     result = channel_performance(joined)
     trend = cur.groupBy(month_start("order_date").alias("month")).agg(

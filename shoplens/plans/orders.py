@@ -133,12 +133,18 @@ FROM o JOIN f USING (customer_id)
 # --- monthly and yearly figures ----------------------------------------------------------
 
 
-def monthly_metrics(orders: DataFrame) -> DataFrame:
-    """Per month with orders: orders, revenue, mean order value, distinct customers."""
+def monthly_metrics(orders: DataFrame, unique_orders: bool = True) -> DataFrame:
+    """Per month with orders: orders, revenue, mean order value, distinct customers.
+
+    With ``unique_orders`` (one row per order, as for current orders) orders are counted
+    as rows, leaving a single distinct aggregate (customers); two distinct aggregates
+    would make Spark expand every row three-fold before the shuffle.
+    """
+    n_orders = F.count(F.lit(1)) if unique_orders else F.countDistinct("order_id")
     return (
         orders.groupBy(month_start("order_date").alias("month"))
         .agg(
-            F.countDistinct("order_id").alias("orders"),
+            n_orders.alias("orders"),
             F.sum("total").alias("revenue"),
             F.countDistinct("customer_id").alias("customers"),
         )
