@@ -19,10 +19,17 @@ class NoWorkDir(RuntimeError):
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir`` (conf or SparkContext)."""
+    """The shared folder from ``spark.checkpoint.dir`` (conf or SparkContext).
+
+    When the session names none, jobs write under the session's SQL warehouse folder
+    (``spark.sql.warehouse.dir``), which a cluster also keeps on shared storage.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        root = f"{warehouse.rstrip('/')}/shoplens_work" if warehouse else None
     if not root:
         raise NoWorkDir("set spark.checkpoint.dir to a shared folder before running jobs that write")
     return root.rstrip("/")
