@@ -93,12 +93,13 @@ def pick_eligible(orders: DataFrame, customers: DataFrame, seed: int = SEED) ->
     """Each order gets one customer uniformly among those joined by its order date.
 
     Customers are numbered in join order, so the eligible ones of an order are numbers
-    1..n with n the count joined by the order time (a bucketed range count, no nested
-    loop); the pick is an equi-join on a drawn number.  Orders with n = 0 drop out.
+    1..n with n the count joined by the order time (a rank-based range count, no
+    nested loop); the pick is an equi-join on a drawn number.  Orders with n = 0 drop out.
     """
     numbered = global_sequence(customers.select("customer_id", "join_date"), ["join_date", "customer_id"], out="__seq")
     q = orders.select("order_id", _micros("order_date").alias("hi"), F.lit(-1e18).alias("lo"))
-    n = count_in_ranges(q, "order_id", "lo", "hi", customers.select(_micros("join_date").alias("t")), "t")
+    joined = customers.select("customer_id", _micros("join_date").alias("t"))
+    n = count_in_ranges(q, "order_id", "lo", "hi", joined, "t", point_key="customer_id")
     o = orders.select("order_id", "order_date").join(n, "order_id").where(F.col("count") > 0)
     pick = (F.floor(keyed_uniform(seed, "eligible", "order_id") * F.col("count")) + 1).cast("bigint")
     return o.withColumn("__pick", pick).join(numbered.select("__seq", "customer_id"), F.col("__pick") == F.col("__seq")).select(

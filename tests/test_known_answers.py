@@ -142,7 +142,7 @@ def test_range_counts_against_brute_force(spark):
     q = [(i, lo, lo * 3) for i, lo in enumerate([rnd.uniform(0.5, 60) for _ in range(200)])] + [(999, None, 5.0)]
     P = spark.createDataFrame([(p,) for p in pts], "price double")
     Q = spark.createDataFrame(q, "id int, lo double, hi double")
-    got = {r["id"]: r["count"] for r in count_in_ranges(Q, "id", "lo", "hi", P, "price", buckets=8).collect()}
+    got = {r["id"]: r["count"] for r in count_in_ranges(Q, "id", "lo", "hi", P, "price").collect()}
     for i, lo, hi in q:
         want = 0 if lo is None else sum(lo <= p <= hi for p in pts)
         assert got[i] == want
