@@ -53,3 +53,31 @@ def rank_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], out:
     return seq.join(first, list(keys)).withColumn(out, (F.col("__seq") - F.col("__first") + 1).cast("bigint")).drop(
         "__seq", "__first"
     )
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str, out: str = "cum") -> DataFrame:
+    """Running sum of ``weight`` within each group of ``keys`` in ``order`` (unique within
+    a group), skew-safe.
+
+    Rows are range-partitioned on ``keys + order``, so a hot group spans many partitions.
+    Each (partition, group) piece gets a local running sum (a window over that piece) and
+    an offset: the group's total in earlier partitions, from a table bounded by
+    partitions + groups.
+    """
+    ranged = df.repartitionByRange(*keys, *order).withColumn("__pid", F.spark_partition_id())
+    piece = ["__pid", *keys]
+    totals = ranged.groupBy(*piece).agg(F.sum(weight).alias("__pt"))
+    by_group = Window.partitionBy(*(keys or [F.lit(0)])).orderBy("__pid")
+    renamed = [F.col(c).alias(f"__o{i}") for i, c in enumerate(piece)]
+    offsets = totals.select(
+        *renamed, F.coalesce(F.sum("__pt").over(by_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off")
+    )
+    local = F.sum(weight).over(
+        Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    cond = [F.col(c).eqNullSafe(F.col(f"__o{i}")) for i, c in enumerate(piece)]
+    return (
+        ranged.withColumn("__local", local)
+        .join(offsets, cond)
+        .select(*df.columns, (F.col("__off") + F.col("__local")).alias(out))
+    )

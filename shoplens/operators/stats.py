@@ -1,9 +1,9 @@
 """Profiling statistics as distributed aggregates.
 
 Each statistic is a partial-then-final aggregate (moments, counts, co-moments) or, for
-exact quantiles, Spark's ``percentile``, whose buffer is a map of distinct value -> count
-(so its memory grows with distinct values, not rows).  Results come back long-form, one
-row per (column, statistic) or (column pair).
+exact quantiles, :func:`exact_quantiles`: Spark's ``percentile`` (a map of distinct value
+-> count per group) when a size check bounds that map, else a distributed rank method.
+Results come back long-form, one row per (column, statistic) or (column pair).
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import with_row
+from shoplens.operators.sequence import running_total
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -23,9 +24,7 @@ QUARTILES = (0.25, 0.5, 0.75)
 def box_stats(df: DataFrame, keys: Sequence[str], value: str, whisker: float = 1.5) -> DataFrame:
     """Quartiles (linear interpolation at p * (n - 1)), IQR, whiskers (the most extreme
     values within ``whisker`` IQRs of the box) and the outlier count, per group."""
-    q = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
-        F.count(value).alias("n"), F.percentile(value, list(QUARTILES)).alias("__q")
-    )
+    q = exact_quantiles(df, keys, value, QUARTILES).withColumnRenamed("q", "__q")
     q = q.select(
         *keys,
         "n",
@@ -56,10 +55,15 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.avg(c).alias(f"{c}__mean"),
             F.stddev_samp(c).alias(f"{c}__std"),
             F.min(c).cast("double").alias(f"{c}__min"),
-            F.percentile(c, list(QUARTILES)).alias(f"{c}__q"),
             F.max(c).cast("double").alias(f"{c}__max"),
         ]
-    one = df.agg(*aggs)
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])).alias("e")
+    ).select("e.*")
+    quartiles = exact_quantiles(long, ["column_name"], "v", QUARTILES)
+    # One row: each column's quartile array (null when the column has no values).
+    wide = quartiles.agg(*[F.max(F.when(F.col("column_name") == c, F.col("q"))).alias(f"{c}__q") for c in cols])
+    one = with_row(df.agg(*aggs), wide)
     stats = []
     for c in cols:
         for name, expr in [
@@ -192,6 +196,82 @@ def density_curve(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     ).select(F.col("point").cast("int").alias("point"), "x", "density")
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> DataFrame:
-    """Exact quantiles with linear interpolation at p * (n - 1), one row."""
-    return df.agg(F.percentile(value, list(probs)).alias("q"))
+# Largest number of distinct values per group that Spark's ``percentile`` may hold in one
+# task's map buffer (about 100 MB); groups beyond it use the distributed rank method.
+MAX_DISTINCT_IN_MEMORY = 2_000_000
+
+
+def _most_distinct(values: DataFrame, keys: Sequence[str]) -> int:
+    """Approximate largest count of distinct ``__v`` of any group (one small job)."""
+    est = values.groupBy(*keys).agg(F.approx_count_distinct("__v", 0.05).alias("d")).agg(F.max("d")).first()[0]
+    return int(est or 0)
+
+
+def _quantiles_by_rank(values: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles without holding a group in one task; long form (keys, p, __n, q).
+
+    Values shrink to distinct values with multiplicities (a partial aggregate), running
+    counts within each group come from :func:`running_total` (range-partitioned, so a hot
+    group spreads over many tasks), and the two ranks around ``p * (n - 1)`` are looked up
+    with a join of the distinct values on the group and a rank interval.  The target table
+    has ``2 * len(probs)`` rows per group.
+    """
+    distinct = values.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__m"))
+    cum = running_total(distinct, keys, ["__v"], "__m", out="__cum")
+    pos = F.col("p") * (F.col("__n") - 1)
+    targets = (
+        distinct.groupBy(*keys)
+        .agg(F.sum("__m").alias("__n"))
+        .select(*keys, "__n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+        .select(
+            *keys,
+            "p",
+            "__n",
+            (pos - F.floor(pos)).alias("__frac"),
+            F.explode(
+                F.array(
+                    F.struct((F.floor(pos) + 1).cast("bigint").alias("r"), F.lit(0).alias("side")),
+                    F.struct((F.ceil(pos) + 1).cast("bigint").alias("r"), F.lit(1).alias("side")),
+                )
+            ).alias("__t"),
+        )
+    )
+    if not keys:
+        targets = F.broadcast(targets)  # 2 * len(probs) rows
+    c, t = cum.alias("c"), targets.alias("t")
+    cond = [F.col(f"c.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys] + [
+        F.col("t.__t.r") > F.col("c.__cum") - F.col("c.__m"),
+        F.col("t.__t.r") <= F.col("c.__cum"),
+    ]
+    hit = c.join(t, cond).select(
+        *[F.col(f"t.{k}").alias(k) for k in keys], F.col("t.p").alias("p"), "t.__n", "t.__frac", F.col("t.__t.side").alias("side"), "c.__v"
+    )
+    lo = F.max(F.when(F.col("side") == 0, F.col("__v")))
+    hi = F.max(F.when(F.col("side") == 1, F.col("__v")))
+    return hit.groupBy(*keys, "p", "__n").agg((lo + F.first("__frac") * (hi - lo)).alias("q"))
+
+
+def exact_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probs: Sequence[float],
+    max_in_memory: int = MAX_DISTINCT_IN_MEMORY,
+) -> DataFrame:
+    """Exact quantiles of ``value`` per group, linear interpolation at ``p * (n - 1)``.
+
+    Returns ``keys``, ``n`` (non-null values) and ``q`` (an array in the order of
+    ``probs``); groups with no non-null
+    value are absent.  When every group has at most ``max_in_memory`` distinct values the
+    built-in ``percentile`` aggregate runs (one pass, map buffer bounded by that check);
+    beyond it the rank method of :func:`_quantiles_by_rank` takes over.
+    """
+    keys = list(keys)
+    values = df.select(*keys, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
+    if _most_distinct(values, keys) <= max_in_memory:
+        return values.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"), F.percentile("__v", [float(p) for p in probs]).alias("q")
+        )
+    long = _quantiles_by_rank(values, keys, probs)
+    picks = [F.max(F.when(F.col("p") == float(p), F.col("q"))) for p in probs]
+    return long.groupBy(*keys).agg(F.first("__n").alias("n"), F.array(*picks).alias("q"))

@@ -11,7 +11,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import category_key, money_text, month_start
+from shoplens.functions.columns import category_key, money_text, month_start, with_row
 from shoplens.operators import stats
 from shoplens.operators.ranges import count_in_ranges
 from shoplens.operators.topk import top_k
@@ -126,10 +126,9 @@ def order_report(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 def order_value_stats(orders: DataFrame, value: str = "total_amount") -> DataFrame:
     """n, mean, exact median and 99th percentile, and outlier bound max(p99, 3 * mean)."""
-    s = orders.agg(
-        F.count(value).alias("orders"),
-        F.avg(value).alias("mean"),
-        F.percentile(value, [0.5, 0.99]).alias("q"),
+    s = with_row(
+        orders.agg(F.count(value).alias("orders"), F.avg(value).alias("mean")),
+        stats.exact_quantiles(orders, [], value, [0.5, 0.99]).select("q"),
     )
     return s.select(
         "orders",

@@ -4,11 +4,14 @@ The rows are made up for the tests; they include nulls, blanks and malformed tex
 from __future__ import annotations
 
 import datetime as dt
+import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import clean_number, quarter_start
+from shoplens.operators import stats
 from shoplens.operators.allocation import apportion, disaggregate_quarters, estimate_customers, match_rule
 from shoplens.operators.ranges import count_in_ranges
 from shoplens.operators.sequence import global_sequence, rank_in_group
@@ -172,3 +175,32 @@ def test_newest_report_wins_and_counts_versions(spark):
     )
     out = {r["period_start"]: (r["total_sales_usd_mln"], r["versions"]) for r in reports.newest_reports(r).collect()}
     assert out == {D(2018, 1, 1): ("2", 2), D(2018, 4, 1): ("3", 1)}
+
+
+def _brute_quantile(xs, p):
+    xs = sorted(xs)
+    pos = p * (len(xs) - 1)
+    lo, hi = math.floor(pos), math.ceil(pos)
+    return xs[lo] + (pos - lo) * (xs[hi] - xs[lo])
+
+
+@pytest.mark.parametrize("max_in_memory", [0, 10_000])
+def test_exact_quantiles_both_paths_match_brute_force(spark, max_in_memory):
+    rnd = random.Random(7)
+    groups = {
+        "hot": [round(rnd.uniform(0, 100), 2) for _ in range(3000)] + [5.0] * 500,
+        "one": [42.0],
+        "ties": [1.0, 1.0, 1.0, 2.0],
+        None: [3.0, 9.0],
+    }
+    rows_ = [(g, v) for g, vs in groups.items() for v in vs] + [("hot", None), ("empty", None)]
+    df = spark.createDataFrame(rows_, "g string, v double").repartition(8)
+    probs = [0.0, 0.25, 0.5, 0.99, 1.0]
+    got = {r["g"]: (r["n"], r["q"]) for r in stats.exact_quantiles(df, ["g"], "v", probs, max_in_memory).collect()}
+    assert set(got) == set(groups)
+    for g, vs in groups.items():
+        assert got[g][0] == len(vs)
+        assert got[g][1] == pytest.approx([_brute_quantile(vs, p) for p in probs])
+    whole = stats.exact_quantiles(df, [], "v", probs, max_in_memory).collect()[0]
+    every = [v for vs in groups.values() for v in vs]
+    assert whole["n"] == len(every) and whole["q"] == pytest.approx([_brute_quantile(every, p) for p in probs])
