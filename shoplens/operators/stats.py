@@ -12,7 +12,7 @@ import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import with_row
@@ -86,14 +86,19 @@ def describe_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in cols])).alias("e")
     ).select("e.column_name", "e.v").where(F.col("v").isNotNull())
     freq = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("f"))
+    # Two partial aggregates instead of ranking each column's distinct values in one
+    # task: the largest frequency per column (one row per column, broadcast back), then
+    # the smallest value having it.
+    sizes = freq.groupBy("column_name").agg(
+        F.sum("f").alias("count"), F.count(F.lit(1)).alias("unique"), F.max("f").alias("freq")
+    )
     top = (
-        freq.withColumn(
-            "__r", F.row_number().over(Window.partitionBy("column_name").orderBy(F.col("f").desc(), F.col("v").asc()))
-        )
-        .where(F.col("__r") == 1)
-        .select("column_name", F.col("v").alias("top"), F.col("f").alias("freq"))
+        freq.join(F.broadcast(sizes.select("column_name", "freq")), "column_name")
+        .where(F.col("f") == F.col("freq"))
+        .groupBy("column_name")
+        .agg(F.min("v").alias("top"), F.first("freq").alias("freq"))
     )
-    sizes = freq.groupBy("column_name").agg(F.sum("f").alias("count"), F.count(F.lit(1)).alias("unique"))
+    sizes = sizes.drop("freq")
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     j = names.join(sizes, "column_name", "left").join(top, "column_name", "left")
     rows = F.array(

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import category_key
+from shoplens.operators.sequence import global_sequence
 from shoplens.operators.stats import box_stats
 from shoplens.operators.topk import top_k
 from shoplens.sources.tables import read_table
@@ -16,11 +17,10 @@ CATEGORY_KEY_SQL = "replace(lower(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')),
 def low_stock_job(spark: SparkSession, root: str, threshold: int = 50) -> DataFrame:
     """Products (active or not) with stock below ``threshold``, lowest stock first."""
     p = read_table(spark, root, "products").where(F.col("stock_quantity") < threshold)
-    order = [F.col("stock_quantity").asc(), F.col("product_id").asc()]
-    # Numbering needs one ordered pass over the filtered rows (a bounded slice of the
-    # fixed-size catalog).
-    numbered = p.withColumn("position", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)).cast("int"))
-    return numbered.select("position", "product_id", "name", "stock_quantity", "is_active")
+    cols = ["product_id", "name", "stock_quantity", "is_active"]
+    # Range-partitioned numbering: no single-task window however large the catalog.
+    numbered = global_sequence(p.select(*cols), ["stock_quantity", "product_id", "name", "is_active"], out="position")
+    return numbered.select(F.col("position").cast("int").alias("position"), *cols)
 
 
 LOW_STOCK_SQL = """
