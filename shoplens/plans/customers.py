@@ -224,8 +224,7 @@ def marketing_report(spark: SparkSession, root: str, out: str | None = None) ->
         F.sum("total").alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
     write_parquet(trend, f"{out}/monthly_trend")
-    ltv = lifetime_value(cur)
-    write_parquet(ltv, f"{out}/lifetime_value")
+    ltv = materialize(spark, lifetime_value(cur), f"{out}/lifetime_value")
     write_parquet(box_stats(ltv.withColumn("all", F.lit("all")), ["all"], "lifetime_value"), f"{out}/lifetime_value_box")
     write_parquet(repeat_rate(raw.select("customer_id", "order_id")), f"{out}/repeat_rate")
     write_parquet(top_products_job(spark, root), f"{out}/top_products")

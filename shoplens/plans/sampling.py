@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import keyed_uniform
 from shoplens.operators import sampling
-from shoplens.operators.ranges import count_in_ranges
+from shoplens.operators.ranges import count_at_or_below
 from shoplens.operators.sequence import global_sequence
 from shoplens.operators.versions import current_orders
 from shoplens.plans.customers import daily_demand
@@ -97,9 +97,9 @@ def pick_eligible(orders: DataFrame, customers: DataFrame, seed: int = SEED) ->
     nested loop); the pick is an equi-join on a drawn number.  Orders with n = 0 drop out.
     """
     numbered = global_sequence(customers.select("customer_id", "join_date"), ["join_date", "customer_id"], out="__seq")
-    q = orders.select("order_id", _micros("order_date").alias("hi"), F.lit(-1e18).alias("lo"))
+    q = orders.select("order_id", _micros("order_date").alias("t"))
     joined = customers.select("customer_id", _micros("join_date").alias("t"))
-    n = count_in_ranges(q, "order_id", "lo", "hi", joined, "t", point_key="customer_id")
+    n = count_at_or_below(q, "order_id", "t", joined, "t", point_key="customer_id")
     o = orders.select("order_id", "order_date").join(n, "order_id").where(F.col("count") > 0)
     pick = (F.floor(keyed_uniform(seed, "eligible", "order_id") * F.col("count")) + 1).cast("bigint")
     return o.withColumn("__pick", pick).join(numbered.select("__seq", "customer_id"), F.col("__pick") == F.col("__seq")).select(

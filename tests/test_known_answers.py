@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import clean_number, quarter_start
 from shoplens.operators import stats
 from shoplens.operators.allocation import apportion, disaggregate_quarters, estimate_customers, match_rule
-from shoplens.operators.ranges import count_in_ranges
+from shoplens.operators.ranges import count_at_or_below, count_in_ranges
 from shoplens.operators.sequence import global_sequence, rank_in_group
 from shoplens.operators.timeseries import forward_fill, growth_by_rows
 from shoplens.plans import categories, indicators, legacy, lines, orders, reports
@@ -151,6 +151,19 @@ def test_range_counts_against_brute_force(spark):
         assert got[i] == want
 
 
+def test_counts_at_or_below_with_ties_and_nulls(spark):
+    rnd = random.Random(5)
+    pts = [(k, float(rnd.randint(0, 40))) for k in range(400)] + [(1000 + k, 20.0) for k in range(100)] + [(2000, None)]
+    xs = [(i, float(rnd.randint(-5, 45))) for i in range(150)] + [(500, 20.0), (501, None), (502, -1.0)]
+    P = spark.createDataFrame(pts, "pk int, v double")
+    Q = spark.createDataFrame(xs, "id int, x double")
+    for point_key in (None, "pk"):
+        got = {r["id"]: r["count"] for r in count_at_or_below(Q, "id", "x", P, "v", point_key).collect()}
+        assert len(got) == len(xs)
+        for i, x in xs:
+            assert got[i] == (0 if x is None else sum(v is not None and v <= x for _, v in pts))
+
+
 def test_sequences_are_gap_free_and_skew_safe(spark):
     # One hot group holding most rows, plus small groups.
     data = [("hot", i) for i in range(500)] + [(f"g{j}", i) for j in range(20) for i in range(3)]
