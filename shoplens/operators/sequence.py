@@ -6,6 +6,12 @@ spreads even a hot group over many tasks; each row's position within its sorted
 partition comes from ``monotonically_increasing_id`` (partition index in the upper 31
 bits), and a per-partition count table gives every partition its offset.  A rank within
 a group is the global sequence minus the group's first sequence number.
+
+The rows and the per-partition counts must see the same range partitions, but Spark
+samples range bounds anew (with a different seed) each time a range shuffle is
+evaluated.  So the sorted range partitions are written once with ``checkpoint()`` (to the
+shared checkpoint folder) and both the counts and the rows read that stored copy, which
+keeps its partitions and their order, also when executors are lost and tasks rerun.
 """
 
 from __future__ import annotations
@@ -15,14 +21,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.sources.storage import ensure_checkpoint_dir
+
 _LOW_BITS = 33
 
 
+def _range_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _range_partitioned(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` range-partitioned on ``order`` (a total order), each partition sorted, and
+    checkpointed: every later read sees the same partitions in the same order."""
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(_range_partitions(df), *order).sortWithinPartitions(*order)
+    return ranged.checkpoint(eager=True)
+
+
 def global_sequence(df: DataFrame, order: Sequence[str], out: str = "seq") -> DataFrame:
     """Number rows 1..n in ``order`` (which must be a total order)."""
     ranged = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        _range_partitioned(df, order)
         .withColumn("__id", F.monotonically_increasing_id())
         .withColumn("__pid", F.shiftright("__id", _LOW_BITS))
     )
@@ -64,7 +83,7 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], weig
     an offset: the group's total in earlier partitions, from a table bounded by
     partitions + groups.
     """
-    ranged = df.repartitionByRange(*keys, *order).withColumn("__pid", F.spark_partition_id())
+    ranged = _range_partitioned(df, [*keys, *order]).withColumn("__pid", F.spark_partition_id())
     piece = ["__pid", *keys]
     totals = ranged.groupBy(*piece).agg(F.sum(weight).alias("__pt"))
     by_group = Window.partitionBy(*(keys or [F.lit(0)])).orderBy("__pid")

@@ -35,6 +35,16 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The SparkContext's checkpoint folder, set to ``<work root>/checkpoints`` only when
+    the session names none."""
+    cp = spark.sparkContext.getCheckpointDir()
+    if not cp:
+        cp = f"{work_root(spark)}/checkpoints"
+        spark.sparkContext.setCheckpointDir(cp)
+    return cp
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``: ``<root>/shoplens/<job>/<utc time>-<id>``."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")

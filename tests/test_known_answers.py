@@ -174,6 +174,22 @@ def test_sequences_are_gap_free_and_skew_safe(spark):
     assert all(r["rank"] == r["v"] + 1 for r in ranked)
 
 
+def test_sequence_of_wide_rows_survives_a_write(spark, tmp_path):
+    # The rows carry wide payload columns and come out of a join, so the row branch and
+    # the count branch of the numbering see differently shaped plans; writing the result
+    # evaluates the full-width plan.
+    keys = spark.range(0, 200_000, 1, 16).select(
+        (F.col("id") % 97).alias("g"), ((F.col("id") * 7919) % 200_003).alias("v"),
+    )
+    names = spark.range(97).select(F.col("id").alias("g"), F.repeat(F.lit("x"), 40).alias("pad"))
+    wide = keys.join(names, "g").withColumn("pad2", F.concat("pad", F.col("v").cast("string")))
+    path = str(tmp_path / "numbered")
+    global_sequence(wide, ["g", "v"]).write.parquet(path)
+    got = spark.read.parquet(path).select("g", "v", "seq").toPandas().sort_values(["g", "v"])
+    assert len(got) == 200_000
+    assert got["seq"].tolist() == list(range(1, 200_001))
+
+
 def test_yearly_stats_rounds_half_away_from_zero(spark):
     o = spark.createDataFrame([(T(2020, 1, 1), 0.125), (T(2020, 2, 1), 0.0), (T(2021, 1, 1), 1.005)],
                               "order_date timestamp_ntz, total double")
