@@ -16,25 +16,29 @@ from shoplens.llm.corpus import corpus_table, stored
 WINDOW = 3
 
 
-def _split(docs: DataFrame) -> DataFrame:
-    """``row``: all columns; ``id`` and ``body``: the document's key; ``lines``; ``filled``:
-    the positions of lines that are not blank."""
-    filled = F.filter(
-        F.transform("lines", lambda line, i: F.when(F.trim(line) != "", i)), lambda i: i.isNotNull()
-    )
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``row``: all columns; ``id`` and ``body``: the document's key."""
     return docs.select(
         F.struct("*").alias("row"),
         F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id")).alias("id"),
         F.xxhash64("text").alias("body"),
-        F.split("text", "\n").alias("lines"),
-    ).withColumn("filled", filled)
+    )
+
+
+def _split(keyed: DataFrame) -> DataFrame:
+    """With ``lines``, and ``filled``: the positions of lines that are not blank."""
+    filled = F.filter(
+        F.transform("lines", lambda line, i: F.when(F.trim(line) != "", i)), lambda i: i.isNotNull()
+    )
+    return keyed.withColumn("lines", F.split("row.text", "\n")).withColumn("filled", filled)
 
 
-def _windows(split: DataFrame, window: int) -> DataFrame:
+def _windows(docs: DataFrame, window: int) -> DataFrame:
     """``id, body, at`` and a 128-bit hash of each window.  ``at`` counts lines that are not
     blank; a document with fewer than ``window`` of them is one window."""
     text = F.transform("filled", lambda i: F.trim(F.get("lines", i)))
     last = F.greatest(F.size("filled") - window, F.lit(0))
+    split = _split(_keyed(docs.select("doc_id", "text")))
     found = F.transform(
         F.sequence(F.lit(0), last),
         lambda i: F.struct(
@@ -60,10 +64,9 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     empty text.  Rows repeated with the same id and the same text are one document and get
     the same text.  Documents without an id come last in the order.
     """
-    split = _split(docs)
     occurrence = F.struct("id", "body", "at")
     repeated = (
-        _windows(split, window)
+        _windows(docs, window)
         .groupBy("h1", "h2")
         .agg(F.min(occurrence).alias("first"), F.max(occurrence).alias("last"))
         .where("first != last")
@@ -71,9 +74,10 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
     # Stored, so that the join shuffles both sides itself and a very common window can be split.
     repeated = stored(repeated, "repeated_windows")
-    later = _windows(split, window).join(repeated, ["h1", "h2"]).where(occurrence != F.col("first"))
+    later = _windows(docs, window).join(repeated, ["h1", "h2"]).where(occurrence != F.col("first"))
     covered = later.groupBy("id", "body").agg(F.collect_set("at").alias("starts"))
-    covered = stored(covered, "covered_lines")
+    # This table grows with the corpus, so texts and positions meet in a shuffle at any size.
+    covered = stored(covered, "covered_lines").hint("merge")
 
     gone = F.flatten(F.transform("starts", lambda at: F.slice("filled", at + 1, window)))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone)
@@ -83,7 +87,7 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     removed = F.when(F.col("starts").isNull(), 0).otherwise(F.size("lines") - F.size("kept"))
     names = [c for c in docs.columns if c != "removed_lines"]
     return (
-        split.join(covered, ["id", "body"], "left")
+        _split(_keyed(docs).join(covered, ["id", "body"], "left"))
         .withColumn("kept", F.when(F.col("starts").isNotNull(), kept))
         .select(
             *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in names],
