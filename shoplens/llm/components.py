@@ -15,12 +15,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     first of its neighbours and itself, and goes on with the links between merged nodes.
     A round takes away a fixed share of the nodes on average, whatever the graph looks
     like, so that rounds grow with the logarithm of its size.  Rounds are stored; nothing
-    but the question whether links are left reaches the driver.  ``component`` is some
+    but the number of links left reaches the driver.  ``component`` is some
     node of the component.
     """
     merges = []
     links = stored(links.select("a", "b").where("a != b"), "links")
-    while not links.isEmpty():
+    while left_over := links.count():
         turn = F.lit(len(merges))
 
         def ranked(c, turn=turn):
@@ -31,6 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             both.groupBy("a").agg(F.min(ranked("b")).alias("near"))
             .select(F.col("a").alias("node"), F.least(F.col("near"), ranked("a"))["node"].alias("into")),
             "merged_nodes",
+            2 * left_over,
         )
         merges.append(merged)
         left, right = (merged.select(F.col("node").alias(c), F.col("into").alias(f"{c}_into")) for c in "ab")
@@ -38,6 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             links.join(left, "a").join(right, "b").select(F.col("a_into").alias("a"), F.col("b_into").alias("b"))
             .where("a != b").distinct(),
             "links",
+            left_over,
         )
     if not merges:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

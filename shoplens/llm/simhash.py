@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
@@ -74,7 +74,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return ids.mapInArrow(of_batches, f"doc_id {kind}, body bigint, fingerprint bigint")
 
 
-def _chain_keys() -> F.Column:
+def _chain_keys() -> Column:
     """The 24 keys of a fingerprint: for each start on the ring and each pair that may be
     equal, the 32 bits that must agree, below the number of start and pair."""
     keys = []
@@ -161,14 +161,15 @@ def group_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     named = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), "body")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min(named).alias("own")), "distinct_fingerprints")
+    rows = prints.count()
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(named).alias("own")), "distinct_fingerprints", rows)
     groups = connected_components(fingerprint_links(distinct)).withColumnRenamed("node", "fingerprint")
-    groups = stored(groups, "fingerprint_groups")
+    groups = stored(groups, "fingerprint_groups", rows)
     firsts = groups.join(distinct, "fingerprint").groupBy("component").agg(F.min("own").alias("group_first"))
     linked = groups.join(firsts, "component").select("fingerprint", "group_first")
     first = distinct.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("group_first", "own").alias("first"))
     # Stored, so that the join below can split a fingerprint that very many documents share.
-    return prints.join(stored(first, "group_firsts"), "fingerprint")
+    return prints.join(stored(first, "group_firsts", rows), "fingerprint")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
