@@ -201,17 +201,6 @@ def density_curve(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     ).select(F.col("point").cast("int").alias("point"), "x", "density")
 
 
-# Largest number of distinct values per group that Spark's ``percentile`` may hold in one
-# task's map buffer (about 100 MB); groups beyond it use the distributed rank method.
-MAX_DISTINCT_IN_MEMORY = 2_000_000
-
-
-def _most_distinct(values: DataFrame, keys: Sequence[str]) -> int:
-    """Approximate largest count of distinct ``__v`` of any group (one small job)."""
-    est = values.groupBy(*keys).agg(F.approx_count_distinct("__v", 0.05).alias("d")).agg(F.max("d")).first()[0]
-    return int(est or 0)
-
-
 def _quantiles_by_rank(values: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """Exact quantiles without holding a group in one task; long form (keys, p, __n, q).
 
@@ -261,22 +250,15 @@ def exact_quantiles(
     keys: Sequence[str],
     value: str,
     probs: Sequence[float],
-    max_in_memory: int = MAX_DISTINCT_IN_MEMORY,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, linear interpolation at ``p * (n - 1)``.
 
     Returns ``keys``, ``n`` (non-null values) and ``q`` (an array in the order of
     ``probs``); groups with no non-null
-    value are absent.  When every group has at most ``max_in_memory`` distinct values the
-    built-in ``percentile`` aggregate runs (one pass, map buffer bounded by that check);
-    beyond it the rank method of :func:`_quantiles_by_rank` takes over.
+    value are absent.  No group is held in one task, see :func:`_quantiles_by_rank`.
     """
     keys = list(keys)
     values = df.select(*keys, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    if _most_distinct(values, keys) <= max_in_memory:
-        return values.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"), F.percentile("__v", [float(p) for p in probs]).alias("q")
-        )
     long = _quantiles_by_rank(values, keys, probs)
     picks = [F.max(F.when(F.col("p") == float(p), F.col("q"))) for p in probs]
     return long.groupBy(*keys).agg(F.first("__n").alias("n"), F.array(*picks).alias("q"))

@@ -85,8 +85,11 @@ def sample_per_group_job(spark: SparkSession, root: str, k: int = 3, seed: int =
 
 
 def _micros(c: str) -> F.Column:
-    """Microseconds since the epoch as a double (exact below 2^53)."""
-    return F.unix_micros(F.col(c).cast("timestamp")).cast("double")
+    """Microseconds since the epoch as a double (exact below 2^53), read from the clock
+    without a time zone."""
+    at = F.col(c).cast("timestamp_ntz")
+    seconds = F.datediff(F.to_date(at), F.lit("1970-01-01")) * 86400 + F.hour(at) * 3600 + F.minute(at) * 60
+    return seconds.cast("double") * 1e6 + F.extract(F.lit("SECOND"), at).cast("double") * 1e6
 
 
 def pick_eligible(orders: DataFrame, customers: DataFrame, seed: int = SEED) -> DataFrame:
@@ -121,8 +124,7 @@ def expand_events(plan: DataFrame, seed: int = SEED, day: str = "day", count: st
     e = sampling.expand_counts(plan.select(day, count), count, "seq")
     span = (CLOSE_HOUR - OPEN_HOUR) * 3600 * 1_000_000
     off = F.floor(keyed_uniform(seed, "event", day, "seq") * span).cast("bigint") + OPEN_HOUR * 3600 * 1_000_000
-    start = F.unix_micros(F.col(day).cast("timestamp"))
-    ts = F.timestamp_micros(start + off).cast("timestamp_ntz")
+    ts = sampling.later(F.col(day).cast("timestamp_ntz"), off)
     return e.select(day, F.col("seq").cast("int").alias("seq"), ts.alias("ts"))
 
 

@@ -1,6 +1,7 @@
 """A keyed table that accepts upserts, stored as Parquet on shared storage.
 
-Layout: ``<root>/v=<n>/<part>=<value>/`` -- every merge writes a new version folder
+Layout: ``<root>/v=<n>/<part>=<value>/``, the value in hex so that nulls and any character
+survive as folder names -- every merge writes a new version folder
 holding only the partitions its batch touches, and a partition's current data is the one
 in the highest complete version (a version is complete once its ``_SUCCESS`` marker
 exists).  The partition column is a function of the record's immutable attributes
@@ -43,16 +44,29 @@ def _complete_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def _current_paths(spark: SparkSession, root: str, part: str) -> dict[str, str]:
+def next_version(spark: SparkSession, root: str) -> int:
+    """The number that the next merge into the table gets."""
+    return max(_complete_versions(spark, root), default=0) + 1
+
+
+def _folder(value: Column) -> Column:
+    return F.when(value.isNull(), F.lit("none")).otherwise(F.concat(F.lit("x"), F.hex(value)))
+
+
+def _value(folder: str) -> str | None:
+    return None if folder == "none" else bytes.fromhex(folder[1:]).decode()
+
+
+def _current_paths(spark: SparkSession, root: str, part: str) -> dict[str | None, str]:
     """Partition value -> folder of its newest complete version."""
     fs, _ = hadoop_fs(spark, root)
-    latest: dict[str, str] = {}
+    latest: dict[str | None, str] = {}
     for v in _complete_versions(spark, root):
         _, vp = hadoop_fs(spark, f"{root}/v={v:06d}")
         for st in fs.listStatus(vp):
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith(f"{part}="):
-                latest[name[len(part) + 1 :]] = st.getPath().toString()
+                latest[_value(name[len(part) + 1 :])] = st.getPath().toString()
     return latest
 
 
@@ -64,7 +78,7 @@ def read_keyed(spark: SparkSession, root: str, part: str, schema: str | None = N
     r = spark.read
     if schema:
         r = r.schema(schema)
-    frames = [r.parquet(p).withColumn(part, F.lit(v)) for v, p in sorted(paths.items())]
+    frames = [r.parquet(p).withColumn(part, F.lit(v).cast("string")) for v, p in sorted(paths.items(), key=str)]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -85,12 +99,13 @@ def merge_keyed(
     cols = batch.columns
     touched = [r[0] for r in batch.select(part).distinct().collect()]
     paths = _current_paths(spark, root, part)
-    old = [spark.read.schema(batch.drop(part).schema).parquet(paths[t]).withColumn(part, F.lit(t)) for t in touched if t in paths]
+    old = [spark.read.schema(batch.drop(part).schema).parquet(paths[t]).withColumn(part, F.lit(t).cast("string")) for t in touched if t in paths]
     both = batch
     for o in old:
         both = both.unionByName(o.select(*cols))
     merged = newest_per_key(both, list(keys), list(newest_first))
-    versions = _complete_versions(spark, root)
-    v = (versions[-1] + 1) if versions else 1
-    merged.write.mode("overwrite").partitionBy(part).parquet(f"{root}/v={v:06d}")
+    v = next_version(spark, root)
+    # By partition value and key, so that a task writes few partitions.
+    placed = merged.withColumn(part, _folder(F.col(part))).repartitionByRange(part, *keys)
+    placed.write.mode("overwrite").partitionBy(part).parquet(f"{root}/v={v:06d}")
     return v

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.sources.keyed import merge_keyed, read_keyed
+from shoplens.sources.keyed import merge_keyed, next_version, read_keyed
 from shoplens.sources.tables import schema_of
 
 ORDER_STATE_COLUMNS = ["order_id", "customer_id", "order_date", "status", "payment_method", "total", "last_updated"]
@@ -83,9 +83,10 @@ def daily_revenue_stream(spark: SparkSession, source: str, lines_table: str, dai
                 F.sum(F.col("unit_price") * F.col("quantity")).alias("gross"),
                 F.sum(F.coalesce("discount", F.lit(0.0))).alias("discount"),
             )
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            # Batch ids start anew with a new checkpoint; the table's own versions only grow.
+            .withColumn("version", F.lit(next_version(spark, daily_table)).cast("bigint"))
         )
-        merge_keyed(spark, daily_table, daily, ["day"], [F.col("batch_id").desc()], "day_month",
+        merge_keyed(spark, daily_table, daily, ["day"], [F.col("version").desc()], "day_month",
                     F.date_format("day", "yyyy-MM"))
 
     return _run(read_stream(spark, source, "order_lines", max_files), upsert, checkpoint, once)

@@ -213,8 +213,7 @@ def _brute_quantile(xs, p):
     return xs[lo] + (pos - lo) * (xs[hi] - xs[lo])
 
 
-@pytest.mark.parametrize("max_in_memory", [0, 10_000])
-def test_exact_quantiles_both_paths_match_brute_force(spark, max_in_memory):
+def test_exact_quantiles_match_brute_force(spark):
     rnd = random.Random(7)
     groups = {
         "hot": [round(rnd.uniform(0, 100), 2) for _ in range(3000)] + [5.0] * 500,
@@ -225,11 +224,11 @@ def test_exact_quantiles_both_paths_match_brute_force(spark, max_in_memory):
     rows_ = [(g, v) for g, vs in groups.items() for v in vs] + [("hot", None), ("empty", None)]
     df = spark.createDataFrame(rows_, "g string, v double").repartition(8)
     probs = [0.0, 0.25, 0.5, 0.99, 1.0]
-    got = {r["g"]: (r["n"], r["q"]) for r in stats.exact_quantiles(df, ["g"], "v", probs, max_in_memory).collect()}
+    got = {r["g"]: (r["n"], r["q"]) for r in stats.exact_quantiles(df, ["g"], "v", probs).collect()}
     assert set(got) == set(groups)
     for g, vs in groups.items():
         assert got[g][0] == len(vs)
         assert got[g][1] == pytest.approx([_brute_quantile(vs, p) for p in probs])
-    whole = stats.exact_quantiles(df, [], "v", probs, max_in_memory).collect()[0]
+    whole = stats.exact_quantiles(df, [], "v", probs).collect()[0]
     every = [v for vs in groups.values() for v in vs]
     assert whole["n"] == len(every) and whole["q"] == pytest.approx([_brute_quantile(every, p) for p in probs])
