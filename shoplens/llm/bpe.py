@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -28,25 +29,60 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # Distinct words whose ids a worker remembers before it starts anew.
 _REMEMBERED = 500_000
+# Up to this length, looking through all pairs of a word is faster than keeping them in order.
+_SHORT = 64
+
+
+class _Known(dict):
+    """Packed ids of the distinct words met so far; a new word is encoded when asked for."""
+
+    def __init__(self, encoder: BytePairEncoder):
+        super().__init__()
+        self.encoder = encoder
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encoder.merged(word.encode())
+        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
 
 
 class BytePairEncoder:
-    """``vocabulary``: lines of a base64 token and its rank, which is its id."""
+    """``vocabulary``: lines of a base64 token and its rank, which is its id.  Ranks run from
+    0 without gaps."""
 
     def __init__(self, vocabulary: bytes, pattern: str = PATTERN):
         import regex
 
         pairs = (line.split() for line in vocabulary.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = [token for token, _ in sorted(self.ranks.items(), key=lambda pair: pair[1])]
         self.longest = max(map(len, self.ranks), default=0)
         self.words = regex.compile(pattern).findall
-        self.known: dict[str, bytes] = {}
+        self.known = _Known(self)
 
     def merged(self, word: bytes) -> list[int]:
-        """Ids of one word.  A word of ``n`` bytes takes about ``n log n`` steps."""
+        """Ids of one word."""
         if word in self.ranks:
             return [self.ranks[word]]
+        return self._short(word) if len(word) <= _SHORT else self._long(word)
+
+    def _short(self, word: bytes) -> list[int]:
+        """Looks for the lowest rank anew after each merge."""
+        ranks, none = self.ranks, len(self.ranks)
+        pieces = [word[i : i + 1] for i in range(len(word))]
+        pairs = [ranks.get(word[i : i + 2], none) for i in range(len(word) - 1)]
+        while pairs and (lowest := min(pairs)) < none:
+            i = pairs.index(lowest)
+            pieces[i] += pieces.pop(i + 1)
+            del pairs[i]
+            if i < len(pairs):
+                pairs[i] = ranks.get(pieces[i] + pieces[i + 1], none)
+            if i:
+                pairs[i - 1] = ranks.get(pieces[i - 1] + pieces[i], none)
+        return [ranks[p] for p in pieces]
+
+    def _long(self, word: bytes) -> list[int]:
+        """Keeps pairs in order of rank, so that ``n`` bytes take about ``n log n`` steps."""
         rank, size, longest = self.ranks.get, len(word), self.longest
         # For each first byte of a piece: the end of the piece, and the start of the one before.
         end, before = list(range(1, size + 1)), list(range(-1, size - 1))
@@ -72,12 +108,9 @@ class BytePairEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """Packed ids of ``text``; none for null."""
-        words, known = self.words(text or ""), self.known
-        if len(known) > _REMEMBERED:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = np.array(self.merged(word.encode()), "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, self.words(text or "")))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ``ids`` stand for."""
@@ -96,18 +129,20 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
         return f.read()
 
 
-def _mapped(df: DataFrame, column: str, result: str, of_value, kind: pa.DataType, ddl: str) -> DataFrame:
-    """``df`` with ``column`` replaced by ``result``, made from each of its values."""
+def _mapped(df: DataFrame, column: str, result: str, vocabulary: bytes, method) -> DataFrame:
+    """``df`` with ``column`` replaced by the binary column ``result``, which the encoder's
+    ``method`` makes from each of its values."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of_value = method(encoder(vocabulary))
         for b in batches:
-            made = pa.array((of_value(x.as_py()) for x in b.column("__value")), kind, size=b.num_rows)
+            made = pa.array((of_value(x.as_py()) for x in b.column("__value")), pa.binary(), size=b.num_rows)
             yield pa.RecordBatch.from_arrays([b.column("__row"), made], ["__row", result])
 
     rest = [c for c in df.columns if c not in (column, result)]
     rows = df.select(F.struct(F.lit(0).alias("__none"), *rest).alias("__row"), F.col(column).alias("__value"))
     row = rows.schema["__row"].dataType.simpleString()
-    return rows.mapInArrow(of_batches, f"__row {row}, {result} {ddl}").select(*[f"__row.{c}" for c in rest], result)
+    return rows.mapInArrow(of_batches, f"__row {row}, {result} binary").select(*[f"__row.{c}" for c in rest], result)
 
 
 def encode_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
@@ -116,13 +151,13 @@ def encode_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     Strings that look like special tokens are ordinary text.  A column named ``tokens``
     is replaced.
     """
-    return _mapped(docs, "text", "tokens", lambda text: encoder(vocabulary).encode(text), pa.binary(), "binary")
+    return _mapped(docs, "text", "tokens", vocabulary, lambda e: e.encode)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     """``encoded`` with ``decoded``, the UTF-8 bytes of the text, beside ``tokens``."""
     twice = encoded.withColumn("__ids", F.col("tokens"))
-    return _mapped(twice, "__ids", "decoded", lambda ids: encoder(vocabulary).decode(ids), pa.binary(), "binary")
+    return _mapped(twice, "__ids", "decoded", vocabulary, lambda e: e.decode)
 
 
 def corpus_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
