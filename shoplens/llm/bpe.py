@@ -1,8 +1,8 @@
 """Byte-level BPE: texts to token ids and back, by a ranked vocabulary.
 
-A text is split into words by the vocabulary's pattern.  Each distinct word is encoded
-once: its bytes are merged pair by pair, always the pair whose joined bytes have the
-lowest rank, the first of several.  Decoding joins the bytes of the ids.  Ids are kept as
+A text is split into words by the vocabulary's pattern.  The bytes of each distinct word
+are merged pair by pair, always the pair whose joined bytes have the lowest rank, the
+first of several; new words take each step together, as rows of one array.  Decoding joins the bytes of the ids.  Ids are kept as
 little-endian unsigned 32-bit integers in one binary value, the form in which training
 jobs read them.
 """
@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import base64
 import os
-import struct
-from collections.abc import Iterator
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,28 +29,19 @@ from shoplens.llm.corpus import corpus_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# Distinct words whose ids a worker remembers before it starts anew.
-_REMEMBERED = 500_000
-# Up to this length, looking through all pairs of a word is faster than keeping them in order.
+# A space before anything but white space always begins a new word.
+_CHUNKS = re.compile(r" (?=\S)").split
+# Distinct chunks whose ids a worker remembers before it starts anew.
+_REMEMBERED = 250_000
+# Chunks whose new words are merged together.
+_AT_ONCE = 100_000
+# Longer words are merged one by one, in an order of their pairs.
 _SHORT = 64
 
 
-class _Known(dict):
-    """Packed ids of the distinct words met so far; a new word is encoded when asked for."""
-
-    def __init__(self, encoder: BytePairEncoder):
-        super().__init__()
-        self.encoder = encoder
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encoder.merged(word.encode())
-        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
-        return packed
-
-
 class BytePairEncoder:
     """``vocabulary``: lines of a base64 token and its rank, which is its id.  Ranks run from
-    0 without gaps."""
+    0 without gaps, and every single byte has one."""
 
     def __init__(self, vocabulary: bytes, pattern: str = PATTERN):
         import regex
@@ -58,28 +51,79 @@ class BytePairEncoder:
         self.tokens = [token for token, _ in sorted(self.ranks.items(), key=lambda pair: pair[1])]
         self.longest = max(map(len, self.ranks), default=0)
         self.words = regex.compile(pattern).findall
-        self.known = _Known(self)
-
-    def merged(self, word: bytes) -> list[int]:
-        """Ids of one word."""
-        if word in self.ranks:
-            return [self.ranks[word]]
-        return self._short(word) if len(word) <= _SHORT else self._long(word)
-
-    def _short(self, word: bytes) -> list[int]:
-        """Looks for the lowest rank anew after each merge."""
-        ranks, none = self.ranks, len(self.ranks)
-        pieces = [word[i : i + 1] for i in range(len(word))]
-        pairs = [ranks.get(word[i : i + 2], none) for i in range(len(word) - 1)]
-        while pairs and (lowest := min(pairs)) < none:
-            i = pairs.index(lowest)
-            pieces[i] += pieces.pop(i + 1)
-            del pairs[i]
-            if i < len(pairs):
-                pairs[i] = ranks.get(pieces[i] + pieces[i + 1], none)
-            if i:
-                pairs[i - 1] = ranks.get(pieces[i - 1] + pieces[i], none)
-        return [ranks[p] for p in pieces]
+        self.known: dict[str, bytes] = {}
+        self._index_pairs()
+
+    def _index_pairs(self) -> None:
+        """Every pair of ids whose bytes join to a token, in order, and that token's id."""
+        rank, size = self.ranks.get, len(self.tokens)
+        found = sorted(
+            (left * size + right, joined)
+            for token, joined in self.ranks.items()
+            for i in range(1, len(token))
+            if (left := rank(token[:i])) is not None and (right := rank(token[i:])) is not None
+        )
+        # The last entry is larger than any pair.
+        self.pairs = np.array([pair for pair, _ in found] + [size * size], np.int64)
+        self.joined = np.array([joined for _, joined in found] + [size], np.int32)
+        self.of_byte = np.array([rank(bytes([b]), size) for b in range(256)], np.int32)
+
+    def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ids of the tokens that pairs of ids join to; the size of the vocabulary for none."""
+        pairs = left.astype(np.int64) * len(self.tokens) + right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.joined[at], len(self.tokens))
+
+    def merged(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Packed ids of each of ``words``."""
+        done: dict[str, bytes] = {}
+        by_size: dict[int, list[tuple[str, bytes]]] = defaultdict(list)
+        for word in words:
+            raw = word.encode()
+            if (whole := self.ranks.get(raw)) is not None:
+                done[word] = whole.to_bytes(4, "little")
+            elif len(raw) > _SHORT:
+                done[word] = np.array(self._long(raw), "<u4").tobytes()
+            else:
+                by_size[(len(raw) + 3) // 4 * 4].append((word, raw))
+        for size, alike in by_size.items():
+            ids, lengths = self._short([raw for _, raw in alike], size)
+            packed, row = ids.astype("<u4").tobytes(), 4 * size
+            for i, ((word, _), n) in enumerate(zip(alike, lengths.tolist())):
+                done[word] = packed[i * row : i * row + 4 * n]
+        return done
+
+    def _short(self, words: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Merges all ``words``, of at most ``size`` bytes, step by step at the same time.
+
+        Gives a row of ids for each word, and how many of them count.
+        """
+        none = len(self.tokens)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        raw = np.frombuffer(b"".join(w.ljust(size, b"\0") for w in words), np.uint8).reshape(-1, size)
+        ids = self.of_byte[raw]
+        pairs = self._joined(ids[:, :-1], ids[:, 1:])
+        pairs[np.arange(1, size) >= lengths[:, None]] = none
+        result, rows = ids.copy(), np.arange(len(words))
+        while len(rows):
+            at = pairs.argmin(1)
+            lowest = pairs[np.arange(len(rows)), at]
+            more = lowest < none
+            result[rows[~more]] = ids[~more]
+            rows, ids, pairs, at, lowest = rows[more], ids[more], pairs[more], at[more], lowest[more]
+            lengths[rows] -= 1
+            each, left = np.arange(len(rows)), lengths[rows]
+            # The pair's second id and the pair itself go; what stands behind them moves up.
+            ids[:, :-1] = np.where(np.arange(size - 1) > at[:, None], ids[:, 1:], ids[:, :-1])
+            pairs[:, :-1] = np.where(np.arange(size - 2) >= at[:, None], pairs[:, 1:], pairs[:, :-1])
+            pairs[:, -1] = none
+            ids[each, at] = lowest
+            after, before = at + 1 < left, at > 0
+            i, k = each[after], at[after]
+            pairs[i, k] = self._joined(ids[i, k], ids[i, k + 1])
+            i, k = each[before], at[before]
+            pairs[i, k - 1] = self._joined(ids[i, k - 1], ids[i, k])
+        return result, lengths
 
     def _long(self, word: bytes) -> list[int]:
         """Keeps pairs in order of rank, so that ``n`` bytes take about ``n log n`` steps."""
@@ -106,15 +150,37 @@ class BytePairEncoder:
             at = end[at]
         return ids
 
-    def encode(self, text: str | None) -> bytes:
-        """Packed ids of ``text``; none for null."""
+    def _learn(self, chunks: set[str]) -> None:
+        """Remembers the ids of ``chunks``, each with the space before it."""
+        words = {chunk: self.words(" " + chunk) for chunk in chunks}
+        ids = self.merged(set(chain.from_iterable(words.values())))
+        self.known.update((chunk, b"".join(map(ids.__getitem__, found))) for chunk, found in words.items())
+
+    def _encoded(self, texts: list[list[str]]) -> Iterator[bytes]:
+        """Packed ids of texts cut into chunks."""
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        return b"".join(map(self.known.__getitem__, self.words(text or "")))
-
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that packed ``ids`` stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        self._learn(set(chain.from_iterable(t[1:] for t in texts)).difference(self.known))
+        firsts = [self.words(t[0]) for t in texts]
+        ids = self.merged(set(chain.from_iterable(firsts)))
+        for first, text in zip(firsts, texts):
+            yield b"".join(chain(map(ids.__getitem__, first), map(self.known.__getitem__, islice(text, 1, None))))
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Packed ids of each text; none for null."""
+        waiting, chunks = [], 0
+        for text in texts:
+            waiting.append(_CHUNKS(text or ""))
+            chunks += len(waiting[-1])
+            if chunks > _AT_ONCE:
+                yield from self._encoded(waiting)
+                waiting, chunks = [], 0
+        yield from self._encoded(waiting)
+
+    def decode(self, encoded: Iterable[bytes]) -> Iterator[bytes]:
+        """The bytes that each value of packed ids stands for."""
+        for ids in encoded:
+            yield b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 @lru_cache(maxsize=2)
@@ -131,12 +197,12 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
 
 def _mapped(df: DataFrame, column: str, result: str, vocabulary: bytes, method) -> DataFrame:
     """``df`` with ``column`` replaced by the binary column ``result``, which the encoder's
-    ``method`` makes from each of its values."""
+    ``method`` makes from its values."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_value = method(encoder(vocabulary))
+        of_values = method(encoder(vocabulary))
         for b in batches:
-            made = pa.array((of_value(x.as_py()) for x in b.column("__value")), pa.binary(), size=b.num_rows)
+            made = pa.array(of_values(x.as_py() for x in b.column("__value")), pa.binary(), size=b.num_rows)
             yield pa.RecordBatch.from_arrays([b.column("__row"), made], ["__row", result])
 
     rest = [c for c in df.columns if c not in (column, result)]

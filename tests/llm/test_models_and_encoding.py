@@ -126,10 +126,11 @@ def test_encoding_is_that_of_the_ranks(spark, odd_docs, no_docs):
     theirs = tiktoken.Encoding("theirs", pat_str=bpe.PATTERN, mergeable_ranks=own.ranks, special_tokens={})
     rnd = random.Random(5)
     texts = ["".join(rnd.choice("aeinst  '\n.é中🙂0") for _ in range(rnd.randint(0, 60))) for _ in range(800)]
-    for text in [*texts, "<|endoftext|>", "a" * 3000, "".join(rnd.choice("abcdefgh") for _ in range(5000))]:
-        ids = own.encode(text)
-        assert np.frombuffer(ids, "<u4").tolist() == theirs.encode_ordinary(text)
-        assert own.decode(ids).decode() == text
+    spaces = ["", " ", "  a", " \n b \n", "a\x1c b\x85 c\u3000 d \xa0e", "it's 5  o'clock \r\n\t x"]
+    texts += [*spaces, "<|endoftext|>", "a" * 3000, "".join(rnd.choice("abcdefgh") for _ in range(5000))]
+    encoded = list(own.encode(texts))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [theirs.encode_ordinary(t) for t in texts]
+    assert [b.decode() for b in own.decode(encoded)] == texts
     out = bpe.decode_documents(bpe.encode_documents(odd_docs, vocabulary), vocabulary)
     assert set(out.columns) == {*odd_docs.columns, "tokens", "decoded"} - {"text"}
     texts = sorted((r.text or "").encode() for r in odd_docs.collect())
