@@ -242,3 +242,60 @@ SELECT channel, revenue, orders, revenue / orders AS avg_order_value, 100 * orde
                     WHEN 'Paid' THEN 25.0 END AS acquisition_cost
 FROM p
 """
+
+
+PERSON = ["first_name", "last_name", "join_date"]
+
+
+def kept_ids(shoppers: DataFrame) -> DataFrame:
+    """``customer_id, kept_id``: ids with equal names and joining time are one person, who
+    keeps the smallest."""
+    ids = shoppers.select("customer_id", *PERSON).distinct()
+    return ids.select("customer_id", F.min("customer_id").over(Window.partitionBy(*PERSON)).alias("kept_id"))
+
+
+def customer_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One record per person, credited with the orders of all their ids.
+
+    A contact value is that of the smallest id that has one.  Also writes ``kept_ids``, from
+    every id to the kept one, and ``orders``, the current orders under the kept ids; orders
+    of unknown customers stay as they are.
+    """
+    out = out or run_dir(spark, "customer_merge")
+    shoppers = read_table(spark, root, "shoppers")
+    ids = materialize(spark, kept_ids(shoppers), f"{out}/kept_ids")
+    orders = current_orders(read_table(spark, root, "shop_orders")).join(ids, "customer_id", "left")
+    columns = [c for c in orders.columns if c not in ("customer_id", "kept_id")]
+    kept = F.coalesce("kept_id", "customer_id").alias("customer_id")
+    orders = materialize(spark, orders.select(kept, *columns), f"{out}/orders")
+
+    def first_known(column: str):
+        return F.min(F.when(F.col(column).isNotNull(), F.struct("customer_id", column)))[column].alias(column)
+
+    people = shoppers.groupBy(*PERSON).agg(
+        F.min("customer_id").alias("kept_id"),
+        F.size(F.collect_set("customer_id")).cast("bigint").alias("merged_ids"),
+        *[first_known(c) for c in ("email", "phone", "state")],
+    )
+    credit = orders.groupBy(F.col("customer_id").alias("kept_id")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue")
+    )
+    return people.join(credit, "kept_id", "left").select(
+        F.col("kept_id").alias("customer_id"), "merged_ids", "email", "phone", "state",
+        F.coalesce("orders", F.lit(0)).alias("orders"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+    )
+
+
+CUSTOMER_MERGE_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+p AS (SELECT first_name, last_name, join_date, min(customer_id) AS kept, count(DISTINCT customer_id) AS merged_ids,
+             arg_min(email, customer_id) FILTER (WHERE email IS NOT NULL) AS email,
+             arg_min(phone, customer_id) FILTER (WHERE phone IS NOT NULL) AS phone,
+             arg_min(state, customer_id) FILTER (WHERE state IS NOT NULL) AS state
+      FROM shoppers GROUP BY 1, 2, 3),
+i AS (SELECT DISTINCT s.customer_id, p.kept FROM shoppers s JOIN p USING (first_name, last_name, join_date)),
+o AS (SELECT i.kept, count(*) AS orders, sum(c.total) AS revenue FROM cur c JOIN i USING (customer_id) GROUP BY 1)
+SELECT p.kept AS customer_id, merged_ids, email, phone, state,
+       coalesce(orders, 0) AS orders, coalesce(revenue, 0) AS revenue
+FROM p LEFT JOIN o USING (kept)
+"""

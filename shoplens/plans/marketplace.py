@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators.stats import exact_quantiles
 from shoplens.operators.versions import newest_per_key
 from shoplens.sources.tables import read_table
 
@@ -116,3 +117,64 @@ WHERE coalesce(sold, false) AND ended_at BETWEEN t - INTERVAL 30 DAY AND t
   AND NOT EXISTS (SELECT 1 FROM w WHERE word <> '' AND NOT coalesce(contains(lower(title), word), false))
 ORDER BY ended_at DESC, item_id LIMIT 100
 """
+
+
+def price_guide(items: DataFrame) -> DataFrame:
+    """Per search and currency: how many of the found items sold, and at which prices.
+
+    Searches compare without outer white space and case.  An item counts once in each
+    search that found it, as its newest listing there shows it.  A null currency is a group
+    of its own.  Null and NaN prices count as sold items but not as prices.
+    """
+    found = items.where(F.col("item_id").isNotNull()).withColumn(
+        "search", F.lower(F.regexp_replace("query", r"^\s+|\s+$", ""))
+    )
+    current = newest_per_key(
+        found,
+        ["search", "item_id"],
+        [F.col("fetched_at").desc(), F.col("response_id").desc(), F.col("position").asc()],
+    )
+    # Null currencies get a key that joins.
+    group = ["search", "known", "code"]
+    current = current.select(
+        "search",
+        F.col("currency").isNotNull().alias("known"),
+        F.coalesce("currency", F.lit("")).alias("code"),
+        F.coalesce("sold", F.lit(False)).alias("sold"),
+        F.when(F.col("sold") & ~F.isnan("price"), F.col("price")).alias("price"),
+    )
+    counts = current.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_if("sold").alias("sold_items"),
+        F.min("price").alias("low_price"),
+        F.max("price").alias("high_price"),
+    )
+    medians = exact_quantiles(current.where(F.col("price").isNotNull()), group, "price", [0.5])
+    return counts.join(medians.select(*group, F.col("q")[0].alias("median_price")), group, "left").select(
+        "search",
+        F.when(F.col("known"), F.col("code")).alias("currency"),
+        "items",
+        "sold_items",
+        (F.col("sold_items") / F.col("items")).alias("sell_through"),
+        "low_price",
+        "median_price",
+        "high_price",
+    )
+
+
+def marketplace_price_guide(spark: SparkSession, root: str) -> DataFrame:
+    return price_guide(listed_items(read_table(spark, root, "listing_responses")))
+
+
+MARKETPLACE_PRICE_GUIDE_SQL = """
+WITH r AS (SELECT lower(regexp_replace(query, '^\\s+|\\s+$', '', 'g')) AS search, fetched_at, response_id,
+                  unnest(item_summaries) AS it, unnest(range(len(item_summaries))) AS pos FROM listing_responses),
+c AS (SELECT search, it.currency AS currency, coalesce(it.sold, false) AS sold,
+             CASE WHEN it.sold AND NOT isnan(it.price) THEN it.price END AS price
+      FROM r WHERE it.item_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY search, it.item_id ORDER BY fetched_at DESC, response_id DESC, pos) = 1)
+SELECT search, currency, count(*) AS items, count(*) FILTER (WHERE sold) AS sold_items,
+       count(*) FILTER (WHERE sold) / count(*) AS sell_through,
+       min(price) AS low_price, median(price) AS median_price, max(price) AS high_price
+FROM c GROUP BY 1, 2
+"""

@@ -17,7 +17,7 @@ from shoplens.operators.calendar import month_spine
 from shoplens.operators.sequence import global_sequence
 from shoplens.operators.versions import current_orders
 from shoplens.sources.keyed import merge_keyed, read_keyed
-from shoplens.sources.storage import run_dir
+from shoplens.sources.storage import materialize, run_dir, write_parquet
 from shoplens.sources.tables import read_table
 
 CURRENT_ORDERS_CTE = """cur AS (
@@ -439,11 +439,16 @@ def ramp_scale(
     )
 
 
-def ramp_scale_job(spark: SparkSession, root: str) -> DataFrame:
+def ramp_scale_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Scaled revenue of every month; also writes ``phase_totals``, its total per phase."""
+    out = out or run_dir(spark, "ramp_scale")
     monthly = load_current_orders(spark, root).groupBy(month_start("order_date").alias("month")).agg(
         F.sum("total").alias("revenue")
     )
-    return ramp_scale(monthly).select("month", "revenue", "phase", "divisor", "scaled")
+    scaled = ramp_scale(monthly).select("month", "revenue", "phase", "divisor", "scaled")
+    scaled = materialize(spark, scaled, f"{out}/months")
+    write_parquet(phase_totals(scaled), f"{out}/phase_totals")
+    return scaled
 
 
 def phase_totals(scaled: DataFrame) -> DataFrame:

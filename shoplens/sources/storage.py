@@ -78,3 +78,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
         .csv(path)
     )
     return path
+
+
+def export_csv(df: DataFrame, path: str) -> str:
+    """Headed UTF-8 CSV files that keep every value: outer white space, microseconds, and
+    null (an empty field) apart from empty text (a quoted one)."""
+    df.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(
+        path, header=True, encoding="UTF-8", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+    return path

@@ -99,3 +99,16 @@ def cast_to(df: DataFrame, ddl: str) -> DataFrame:
     target = _parse_datatype_string(ddl)
     check_columns(df.schema, target, "input")
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a headed UTF-8 CSV export of table ``name`` with its declared schema.
+
+    Columns are found by the header's names, whatever their order; others are ignored, and
+    a missing one raises :class:`SchemaMismatch`.  Quoted fields may hold commas, doubled
+    quotes and line breaks.  An empty field is null, a quoted empty field is empty text.
+    A value that does not fit its declared type fails the job.
+    """
+    # Spark gives empty fields the null value; one that no text has keeps them apart from "".
+    text = spark.read.csv(path, header=True, encoding="UTF-8", escape='"', multiLine=True, nullValue="\0")
+    return cast_to(text, TABLE_SCHEMAS[name])
