@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.sources.storage import ensure_checkpoint_dir
+from shoplens.sources.storage import ensure_checkpoint_dir, materialize, run_dir
 
 _LOW_BITS = 33
 
@@ -64,11 +64,13 @@ def global_sequence(df: DataFrame, order: Sequence[str], out: str = "seq") -> Da
 def rank_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "rank") -> DataFrame:
     """Number rows 1.. within each group of ``keys`` in ``order``, skew-safe.
 
-    The group's first global sequence number is a partial aggregate joined back; adaptive
-    execution splits the join's hot keys.
+    The group's first global sequence number is a partial aggregate joined back.  It is
+    stored first, so that the join shuffles both sides itself and adaptive execution can
+    split hot keys.
     """
     seq = global_sequence(df, [*keys, *order], out="__seq")
     first = seq.groupBy(*keys).agg(F.min("__seq").alias("__first"))
+    first = materialize(df.sparkSession, first, run_dir(df.sparkSession, "rank_in_group"))
     return seq.join(first, list(keys)).withColumn(out, (F.col("__seq") - F.col("__first") + 1).cast("bigint")).drop(
         "__seq", "__first"
     )

@@ -98,13 +98,16 @@ def assign_cohort(orders: DataFrame) -> DataFrame:
     """Tag each order with its customer's first-purchase month and the months since.
 
     The first month is an aggregate joined back, not a window over orders: a window would
-    put every order of a hot customer into one task, while the join's skewed partition is
-    split by adaptive execution.
+    put every order of a hot customer into one task.  Both sides are stored first, so that
+    the join shuffles each itself and adaptive execution can split a hot customer.
     """
+    spark, out = orders.sparkSession, run_dir(orders.sparkSession, "assign_cohort")
     o = orders.where(F.col("customer_id").isNotNull()).select(
         "order_id", "customer_id", month_start("order_date").alias("order_month")
     )
+    o = materialize(spark, o, f"{out}/orders")
     first = o.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
+    first = materialize(spark, first, f"{out}/first_months")
     return o.join(first, "customer_id").select(
         "order_id",
         "customer_id",
