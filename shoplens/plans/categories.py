@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import category_key, clean_number, split_list, with_row
+from shoplens.functions.columns import category_key, clean_number, keyed_uniform, split_list, with_row
 from shoplens.operators.allocation import match_rule
-from shoplens.plans.reports import NEWEST_REPORTS_CTE, RULES_CTE, _clean_sql, newest_reports
+from shoplens.plans.reports import FIGURES, NEWEST_REPORTS_CTE, RULES_CTE, _clean_sql, allocate_quarters, newest_reports
 from shoplens.sources.tables import read_table
 
 LISTED_SQL = "list_filter(list_transform(string_split({c}, ','), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), lambda x: x <> '')"
@@ -314,3 +314,57 @@ SELECT nr.entity, nr.period_start,
        coalesce(n, 0) = 0 AS fallback
 FROM nr LEFT JOIN m USING (entity, period_start)
 """
+
+
+# The share of a month's first three listed categories together.
+TOP_SHARE = 0.5
+
+
+def category_sales_plan(monthly: DataFrame, nr: DataFrame, products: DataFrame, seed: int = 42) -> DataFrame:
+    """Each month's sales by catalog category, with random weights that add up to 1.
+
+    The first three categories that the quarter's report lists share half in ranked parts;
+    all others split the rest, every split equally likely.  Without a listed category all
+    weights are equal; without others the listed ones share everything.  Draws depend on
+    the seed, shop, month and category only.
+    """
+    listed = nr.select("entity", "period_start", listed_keys().alias("keys"))
+    months = monthly.where(F.col("sales_usd_mln").isNotNull()).select(
+        "entity", "month", "sales_usd_mln", F.trunc("month", "quarter").alias("period_start")
+    )
+    rows = with_row(months.join(listed, ["entity", "period_start"]), vocabulary(products))
+    kept = F.array_distinct(F.filter("keys", lambda k: F.array_contains(F.col("vocab"), k)))
+    rows = rows.withColumn("top", F.slice(kept, 1, 3)).withColumn("rest", F.array_except("vocab", "top"))
+
+    def part(key):
+        return -F.log(keyed_uniform(seed, "rest", "entity", "month", key))
+
+    n = F.size("top")
+    u1, u2 = (keyed_uniform(seed, tag, "entity", "month") for tag in ("first", "second"))
+    first = F.when(n == 1, TOP_SHARE).when(n == 2, 0.26 + 0.23 * u1).otherwise(0.30 + 0.15 * u1)
+    left = TOP_SHARE - F.col("first")
+    second = F.when(n == 2, left).otherwise((0.3 + 0.3 * u2) * left)
+    rows = (
+        rows.withColumn("first", first)
+        .withColumn("second", second)
+        .withColumn("shares", F.array("first", "second", left - F.col("second")))
+        .withColumn("parts", F.aggregate("rest", F.lit(0.0), lambda total, key: total + part(key)))
+    )
+    each = rows.select("*", F.explode("vocab").alias("category_key"))
+    place = F.array_position("top", F.col("category_key")).cast("int")
+    top_weight = F.get("shares", place - 1) / F.when(F.size("rest") == 0, TOP_SHARE).otherwise(1.0)
+    weight = (
+        F.when(n == 0, 1.0 / F.size("vocab"))
+        .when(place > 0, top_weight)
+        .otherwise((1 - TOP_SHARE) * part("category_key") / F.col("parts"))
+    )
+    return each.select(
+        "entity", "month", "category_key", F.when(place > 0, place).alias("place"), weight.alias("weight"),
+        (F.col("sales_usd_mln") * 1e6 * weight).alias("sales_usd"),
+    )
+
+
+def category_sales_plan_job(spark: SparkSession, root: str) -> DataFrame:
+    reports = read_table(spark, root, "period_reports")
+    monthly = allocate_quarters(reports.select("entity", "quarter", "reported_at", "promotions", *FIGURES))
+    return category_sales_plan(monthly, newest_reports(reports), read_table(spark, root, "products"))
