@@ -1,19 +1,31 @@
-"""Removing passages that repeat across the corpus, in windows of three lines.
+"""Removing passages that repeat across the corpus, by lines and by sentences.
 
-Every run of three consecutive lines is hashed.  A window that occurs more than once in
-the corpus keeps its first occurrence, by document id and position; the lines of all
-later occurrences go.  Overlapping windows merge, so a longer repeated passage goes as a
-whole.  Each removed line still stands somewhere earlier.
+Every run of three consecutive lines is hashed, and so is every run of sentences that is
+long enough to be a passage, wherever it stands in its lines.  A run that occurs more than
+once in the corpus keeps its first occurrence, by document id and position; later
+occurrences go.  Overlapping runs merge, so a longer repeated passage goes as a whole.
+Everything removed still stands somewhere earlier.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.corpus import corpus_table, stored
 
 WINDOW = 3
+#: Characters from which a run of sentences is a passage: about half of fifty words, as a
+#: repeated passage may begin and end inside a sentence.
+PASSAGE_CHARS = 150
+#: So many sentences are a passage even if they are shorter.
+PASSAGE_SENTENCES = 12
+
+# The space after a sentence, or after a part of a sentence that runs on for long.  What is
+# cut depends on the text just before only, so that copies are cut alike anywhere.
+_SENTENCE_END = r" (?<=[.!?] |[,;:] )(?<=[.!?] |[^.!?,;:]{50}[,;:] )"
+# A sentence's place is its line times this, plus its number in the line.
+_LINE = 1 << 32
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -25,44 +37,112 @@ def _keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def _split(keyed: DataFrame) -> DataFrame:
-    """With ``lines``, and ``filled``: the positions of lines that are not blank."""
+def _split(keyed: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """With ``lines``, each an array of sentences, and the places of what is not blank:
+    ``filled`` of lines, ``spots`` of sentences.  Null where a row is not ``wanted``."""
+    text = F.col("row.text") if wanted is None else F.when(wanted, F.col("row.text"))
+    lines = F.transform(F.split(text, "\n"), lambda line: F.split(line, _SENTENCE_END))
     filled = F.filter(
-        F.transform("lines", lambda line, i: F.when(F.trim(line) != "", i)), lambda i: i.isNotNull()
+        F.transform("lines", lambda line, i: F.when(F.exists(line, lambda s: F.trim(s) != ""), i)),
+        lambda i: i.isNotNull(),
+    )
+    spots = F.flatten(
+        F.transform(
+            "lines",
+            lambda line, i: F.filter(
+                F.transform(line, lambda s, k: F.when(F.trim(s) != "", i * F.lit(_LINE) + k)), lambda at: at.isNotNull()
+            ),
+        )
     )
-    return keyed.withColumn("lines", F.split("row.text", "\n")).withColumn("filled", filled)
+    return keyed.withColumn("lines", lines).withColumn("filled", filled).withColumn("spots", spots)
+
+
+def _line(at: Column) -> Column:
+    return F.shiftright(at, 32).cast("int")
+
+
+def _sentence(at: Column) -> Column:
+    return F.get(F.get("lines", _line(at)), (at % _LINE).cast("int"))
+
+
+def _passage(i: Column) -> Column:
+    """The run of sentences from number ``i`` on that makes a passage: its length ``n`` and
+    hash.  ``n`` is 0 if the text ends before."""
+    start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("chars"), F.lit(2).cast("bigint").alias("h1"), F.lit(3).cast("bigint").alias("h2"))
+
+    def longer(seen: Column, k: Column) -> Column:
+        mark = F.get("marks", k)
+        return F.when((seen["chars"] >= PASSAGE_CHARS) | mark.isNull(), seen).otherwise(
+            F.struct(
+                (seen["n"] + 1).alias("n"),
+                (seen["chars"] + mark["size"]).alias("chars"),
+                F.xxhash64(seen["h1"], mark["h1"]).alias("h1"),
+                F.xxhash64(seen["h2"], mark["h2"]).alias("h2"),
+            )
+        )
+
+    def run(seen: Column) -> Column:
+        whole = (seen["chars"] >= PASSAGE_CHARS) | (seen["n"] == PASSAGE_SENTENCES)
+        return F.struct(i.alias("at"), F.when(whole, seen["n"]).otherwise(0).alias("n"), seen["h1"].alias("h1"), seen["h2"].alias("h2"))
+
+    return F.aggregate(F.sequence(i, i + PASSAGE_SENTENCES - 1), start, longer, run)
 
 
 def _windows(docs: DataFrame, window: int) -> DataFrame:
-    """``id, body, at`` and a 128-bit hash of each window.  ``at`` counts lines that are not
-    blank; a document with fewer than ``window`` of them is one window."""
-    text = F.transform("filled", lambda i: F.trim(F.get("lines", i)))
+    """``id, body, at, n`` and a 128-bit hash of each run.  ``at`` counts sentences that are
+    not blank, and ``n`` is their number; for runs of lines ``at`` counts lines and ``n`` is
+    0.  A document with fewer than ``window`` lines is also one run of lines."""
+    text = F.transform("filled", lambda i: F.trim(F.array_join(F.get("lines", i), " ")))
+    sentences = F.transform("spots", lambda at: F.trim(_sentence(at)))
+    marks = F.transform(
+        sentences, lambda s: F.struct(F.length(s).alias("size"), F.xxhash64(s).alias("h1"), F.xxhash64(F.lit(1), s).alias("h2"))
+    )
     last = F.greatest(F.size("filled") - window, F.lit(0))
-    split = _split(_keyed(docs.select("doc_id", "text")))
-    found = F.transform(
+    of_lines = F.transform(
         F.sequence(F.lit(0), last),
         lambda i: F.struct(
             i.alias("at"),
+            F.lit(0).alias("n"),
             F.xxhash64(F.slice("text", i + 1, window)).alias("h1"),
             F.xxhash64(F.lit(1), F.slice("text", i + 1, window)).alias("h2"),
         ),
     )
+    of_sentences = F.filter(F.transform("marks", lambda _, i: _passage(i)), lambda run: run["n"] > 0)
     return (
-        split.where(F.size("filled") > 0)
-        .select("id", "body", "filled", text.alias("text"))
-        .select("id", "body", F.explode(found).alias("w"))
+        _split(_keyed(docs.select("doc_id", "text").where(F.trim(F.translate("text", "\n", "")) != "")))
+        .select("id", "body", "filled", text.alias("text"), marks.alias("marks"))
+        .select("id", "body", F.explode(F.concat(of_lines, of_sentences)).alias("w"))
         .select("id", "body", "w.*")
     )
 
 
+def _rest() -> Column:
+    """Places of the sentences that no run in ``starts`` covers, in order."""
+    every = F.flatten(F.transform("lines", lambda line, i: F.transform(line, lambda _, k: i * F.lit(_LINE) + k)))
+    gone = F.transform(
+        "starts",
+        lambda run: F.when(
+            run["n"] > 0, F.transform(F.sequence(run["at"], run["at"] + run["n"] - 1), lambda k: F.get("spots", k))
+        ).otherwise(
+            F.flatten(
+                F.transform(
+                    F.slice("filled", run["at"] + 1, run["window"]),
+                    lambda i: F.transform(F.get("lines", i), lambda _, k: i * F.lit(_LINE) + k),
+                )
+            )
+        ),
+    )
+    return F.array_except(every, F.flatten(gone))
+
+
 def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` with later occurrences of repeated windows cut from ``text``, and the number
-    of lines cut as ``removed_lines`` (in place of any column of that name).
+    """``docs`` with later occurrences of repeated passages cut from ``text``, and the number
+    of lines cut as a whole as ``removed_lines`` (in place of any column of that name).
 
-    Lines compare without the spaces around them.  Blank lines are no part of a window and
-    stay.  A null text stays null.  A document all of whose lines stood earlier keeps an
-    empty text.  Rows repeated with the same id and the same text are one document and get
-    the same text.  Documents without an id come last in the order.
+    Lines and sentences compare without the spaces around them.  Blank lines are no part of
+    a passage and stay.  A null text stays null.  A document all of which stood earlier
+    keeps an empty text.  Rows repeated with the same id and the same text are one document
+    and get the same text.  Documents without an id come last in the order.
     """
     occurrence = F.struct("id", "body", "at")
     repeated = (
@@ -75,23 +155,30 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     # Stored, so that the join shuffles both sides itself and a very common window can be split.
     repeated = stored(repeated, "repeated_windows")
     later = _windows(docs, window).join(repeated, ["h1", "h2"]).where(occurrence != F.col("first"))
-    covered = later.groupBy("id", "body").agg(F.collect_set("at").alias("starts"))
+    run = F.struct("at", "n", F.lit(window).alias("window"))
+    covered = later.groupBy("id", "body").agg(F.collect_set(run).alias("starts"))
     # This table grows with the corpus, so texts and positions meet in a shuffle at any size.
     covered = stored(covered, "covered_lines").hint("merge")
 
-    gone = F.flatten(F.transform("starts", lambda at: F.slice("filled", at + 1, window)))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone)
-    text = F.when(F.col("starts").isNull(), F.col("row.text")).otherwise(
-        F.array_join(F.transform(F.col("kept"), lambda i: F.get("lines", i)), "\n")
+    # Sentences of one line are joined by the space, lines by the newline at which they were cut.
+    pieces = F.transform(
+        "kept",
+        lambda at, k: F.concat(
+            F.when(k == 0, "").when(_line(F.get("kept", k - 1)) == _line(at), " ").otherwise("\n"), _sentence(at)
+        ),
     )
-    removed = F.when(F.col("starts").isNull(), 0).otherwise(F.size("lines") - F.size("kept"))
+    cut = F.col("starts").isNotNull()
+    left = F.size(F.array_distinct(F.transform("kept", _line)))
+    text = F.when(cut, F.array_join(pieces, "")).otherwise(F.col("row.text"))
     names = [c for c in docs.columns if c != "removed_lines"]
     return (
-        _split(_keyed(docs).join(covered, ["id", "body"], "left"))
-        .withColumn("kept", F.when(F.col("starts").isNotNull(), kept))
+        # Texts that lose nothing are not cut up again.
+        _split(_keyed(docs).join(covered, ["id", "body"], "left"), cut)
+        # Named twice, so that the planner does not work them out anew for each run.
+        .withColumn("kept", F.when(F.col("filled").isNotNull() & F.col("spots").isNotNull(), _rest()))
         .select(
             *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in names],
-            removed.cast("int").alias("removed_lines"),
+            F.when(cut, F.size("lines") - left).otherwise(0).cast("int").alias("removed_lines"),
         )
     )
 

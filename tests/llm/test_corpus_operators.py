@@ -126,6 +126,26 @@ def test_repeated_passages_go_once_seen(spark):
     assert all(r.removed_lines == (len(docs[r.doc_id].split("\n")) - len(r.text.split("\n")) if r.text else r.removed_lines) for r in out)
 
 
+def test_passages_inside_a_line_go_once_seen(spark):
+    rnd = random.Random(3)
+
+    def sentence(n):
+        return " ".join("".join(rnd.choices("abcdefgh", k=5)) for _ in range(n)) + "."
+
+    passage = " ".join(sentence(n) for n in (17, 16, 17))
+    a, b, c, d, e = (sentence(9) for _ in range(5))
+    docs = {
+        1: f"{a} {passage} {b}",
+        2: f"{c}  {d}\n{b} {passage} {a}\n\n{d}",
+        3: f"{c} {passage}\n{e}",
+        4: f"Yes. No. Yes. {a}",
+        5: f"Yes. No. Yes. {b}",
+    }
+    rows = spark.createDataFrame(list(docs.items()), "doc_id bigint, text string").repartition(3)
+    out = {r.doc_id: r.text for r in lines.drop_repeated_lines(rows).collect()}
+    assert out == docs | {2: f"{c}  {d}\n{b} {a}\n\n{d}", 3: f"{c}\n{e}"}
+
+
 def test_line_dedup_of_odd_rows(odd_docs, no_docs):
     out = lines.drop_repeated_lines(odd_docs)
     assert out.columns == [*odd_docs.columns, "removed_lines"]
