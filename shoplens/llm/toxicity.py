@@ -29,8 +29,10 @@ SAMPLE_ROWS = 20_000
 LEXICON_TERMS = 2_000
 #: Documents from this score on are toxic.
 THRESHOLD = 0.7
-#: Shorter terms match exactly only: one edit turns them into too many other words.
+#: One edit turns shorter terms into too many other words.
 MISSPELT_FROM = 5
+#: From this length on, shorter terms match with one letter written as a digit or symbol.
+MASKED_FROM = 4
 
 #: Words to each side of a hit that tell use from quotation.
 CONTEXT_WORDS = 6
@@ -39,17 +41,23 @@ QUOTED_WEIGHT = 0.2
 QUOTE_MARKS = frozenset("\"“”„«»")
 REPORTING = frozenset("said says wrote writes called quote quoted quotes dijo escribió sagte schrieb dit écrit".split())
 
-_WORD = re.compile(r"[^\W\d_]+")
+# Digits and symbols that stand for letters belong to the word.
+_WORD = re.compile(r"[\d@$*!#]{0,3}[^\W\d_][\w@$*!#]*")
+_LETTERS = re.compile(r"[^\W\d_]+")
+_OTHERS = re.compile(r"[\W\d_]")
 # Distinct words whose hits a task remembers before it starts anew.
 _REMEMBERED = 400_000
 
 
 class EditAutomaton:
-    """Accepts every string within one edit of ``word``.
+    """Accepts every string within one edit of ``word``; a swap of neighbouring letters is one.
 
     A state is the set of (letters of ``word`` read, edits made) that are still possible.
+    ``_SWAP`` in place of the edits: the second letter of a swap has come, the first is due.
     """
 
+    _SWAP = 2
+
     def __init__(self, word: str):
         self.word = word
 
@@ -63,17 +71,22 @@ class EditAutomaton:
     def step(self, state: Iterable[tuple[int, int]], letter: str) -> frozenset[tuple[int, int]]:
         after = set()
         for i, edits in state:
-            if i < len(self.word) and self.word[i] == letter:
+            if edits == self._SWAP:
+                if self.word[i] == letter:
+                    after.add((i + 2, 1))
+            elif i < len(self.word) and self.word[i] == letter:
                 after.add((i + 1, edits))
             elif not edits:
                 after.add((i, 1))
                 if i < len(self.word):
                     after.add((i + 1, 1))
+                if self.word[i + 1 : i + 2] == letter:
+                    after.add((i, self._SWAP))
         return self._closed(after) if after else frozenset()
 
     def accepts(self, state: Iterable[tuple[int, int]]) -> bool:
         left = len(self.word)
-        return any(left - i + edits <= 1 for i, edits in state)
+        return any(edits != self._SWAP and left - i + edits <= 1 for i, edits in state)
 
 
 @dataclass
@@ -83,23 +96,37 @@ class Lexicon:
     terms: Sequence[str]
     trie: dict = field(default_factory=dict)
     halves: set[tuple[bool, str]] = field(default_factory=set)
+    masked: set[str] = field(default_factory=set)
 
     def __post_init__(self):
         self.exact = frozenset(self.terms)
         for term in self.terms:
             if len(term) < MISSPELT_FROM:
+                if len(term) >= MASKED_FROM:
+                    self.masked |= {f"{term[:i]}*{term[i + 1 :]}" for i in range(len(term))}
                 continue
             node = self.trie
             for letter in term:
                 node = node.setdefault(letter, {})
             node[""] = term
-            # One edit leaves the first or the last half of a term as it is.
+            # One edit leaves the first or the last half of a term as it is, or swaps letters between them.
             half = len(term) // 2
-            self.halves |= {(True, term[:half]), (False, term[half:])}
+            self.halves |= {(True, term[:half]), (False, term[half:]), (True, term[: half - 1] + term[half])}
         self.lengths = sorted({(first, len(part)) for first, part in self.halves})
 
     def weight(self, word: str) -> float:
-        """1 for a term, less for a misspelt one, 0 for any other word."""
+        """1 for a term, less for a misspelt one, 0 for any other word.
+
+        A word with digits or symbols counts as a whole or by its runs of letters, whichever
+        weighs more.
+        """
+        parts = _LETTERS.findall(word)
+        if parts == [word]:
+            return self._weight(word)
+        whole = MISSPELT_WEIGHT if _OTHERS.sub("*", word) in self.masked else self._weight(word)
+        return max(whole, *map(self._weight, parts), 0.0)
+
+    def _weight(self, word: str) -> float:
         if word in self.exact:
             return 1.0
         if any((first, word[:n] if first else word[-n:]) in self.halves for first, n in self.lengths):

@@ -19,6 +19,7 @@ def _within_one_edit(a, b):
         return False
     edits = {a} | {a[:i] + a[i + 1 :] for i in range(len(a))}
     edits |= {a[:i] + c + a[i + k :] for i in range(len(a) + 1) for c in set(b) for k in (0, 1)}
+    edits |= {a[:i] + a[i + 1] + a[i] + a[i + 2 :] for i in range(len(a) - 1)}
     return b in edits
 
 
@@ -36,6 +37,17 @@ def test_lexicon_finds_exactly_the_terms_within_one_edit():
         assert lexicon.weight(w) == (1.0 if w in terms else toxicity.MISSPELT_WEIGHT if near else 0.0)
 
 
+def test_misspelt_abuse_alone_is_found(spark):
+    lexicon = ["idiot", "moron", "scum"]
+    model = toxicity.ToxicityModel(lexicon, (-5.0, 20.0, 0.0))
+    # Made-up insults, each with one misspelt word.
+    toxic = ["you id1ot", "what a m0ron", "such an idoit", "you !diot", "a mor*n", "sc*m all of you", "you_idiot", "idiot!you"]
+    clean = ["you scam", "the 2nd of 10 items", "id 1 ot", "room 101", ""]
+    docs = spark.createDataFrame(list(enumerate(toxic + clean)), "doc_id bigint, text string")
+    found = {r.doc_id for r in toxicity.score_toxicity(docs, model).where("predicted = 1").collect()}
+    assert found == set(range(len(toxic)))
+
+
 def test_quoted_terms_count_for_less():
     lexicon = toxicity.Lexicon(["blockhead"])
     used, quoted, reported = (
