@@ -5,9 +5,9 @@ import tempfile
 
 import pytest
 
-from shoplens.session import local_session
+from helpers import DATA_DIR
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
+from shoplens.session import local_session
 
 
 def sf_dir(sf: str = "sf0.01") -> str:
