@@ -1,10 +1,11 @@
-"""Removing passages that repeat across the corpus, by lines and by sentences.
-
-Every run of three consecutive lines is hashed, and so is every run of sentences that is
-long enough to be a passage, wherever it stands in its lines.  A run that occurs more than
-once in the corpus keeps its first occurrence, by document id and position; later
-occurrences go.  Overlapping runs merge, so a longer repeated passage goes as a whole.
-Everything removed still stands somewhere earlier.
+"""Removing passages that repeat across the corpus, by lines and by pieces of lines.
+
+Every run of three consecutive lines is hashed.  Lines are cut further into pieces, at
+punctuation and, where a text runs on without any, after words with certain last letters;
+every run of three consecutive pieces that is long enough to be a passage is hashed too.
+A run that occurs more than once in the corpus keeps its first occurrence, by document id
+and position; later occurrences go.  Overlapping runs merge, so a longer repeated passage
+goes as a whole.  Everything removed still stands somewhere earlier.
 """
 
 from __future__ import annotations
@@ -15,16 +16,13 @@ from pyspark.sql import functions as F
 from shoplens.llm.corpus import corpus_table, stored
 
 WINDOW = 3
-#: Characters from which a run of sentences is a passage: about half of fifty words, as a
-#: repeated passage may begin and end inside a sentence.
-PASSAGE_CHARS = 150
-#: So many sentences are a passage even if they are shorter.
-PASSAGE_SENTENCES = 12
-
-# The space after a sentence, or after a part of a sentence that runs on for long.  What is
-# cut depends on the text just before only, so that copies are cut alike anywhere.
-_SENTENCE_END = r" (?<=[.!?] |[,;:] )(?<=[.!?] |[^.!?,;:]{50}[,;:] )"
-# A sentence's place is its line times this, plus its number in the line.
+#: Characters from which a run of pieces is a passage: about ten words.
+PASSAGE_CHARS = 60
+
+# The space after a piece.  What is cut depends on the text just before only, so that copies
+# are cut alike anywhere.  The first part only saves the look at forty characters.
+_PIECE_END = r" (?<=[dhstry\p{P}\p{N}] )(?:(?<=[.!?,;:] )|(?<=[^.!?,;:\n]{40}. ))"
+# A piece's place is its line times this, plus its number in the line.
 _LINE = 1 << 32
 
 
@@ -38,10 +36,10 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _split(keyed: DataFrame, wanted: Column | None = None) -> DataFrame:
-    """With ``lines``, each an array of sentences, and the places of what is not blank:
-    ``filled`` of lines, ``spots`` of sentences.  Null where a row is not ``wanted``."""
+    """With ``lines``, each an array of pieces, and the places of what is not blank:
+    ``filled`` of lines, ``spots`` of pieces.  Null where a row is not ``wanted``."""
     text = F.col("row.text") if wanted is None else F.when(wanted, F.col("row.text"))
-    lines = F.transform(F.split(text, "\n"), lambda line: F.split(line, _SENTENCE_END))
+    lines = F.transform(F.split(text, "\n"), lambda line: F.split(line, _PIECE_END))
     filled = F.filter(
         F.transform("lines", lambda line, i: F.when(F.exists(line, lambda s: F.trim(s) != ""), i)),
         lambda i: i.isNotNull(),
@@ -61,68 +59,48 @@ def _line(at: Column) -> Column:
     return F.shiftright(at, 32).cast("int")
 
 
-def _sentence(at: Column) -> Column:
+def _piece(at: Column) -> Column:
     return F.get(F.get("lines", _line(at)), (at % _LINE).cast("int"))
 
 
-def _passage(i: Column) -> Column:
-    """The run of sentences from number ``i`` on that makes a passage: its length ``n`` and
-    hash.  ``n`` is 0 if the text ends before."""
-    start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("chars"), F.lit(2).cast("bigint").alias("h1"), F.lit(3).cast("bigint").alias("h2"))
+def _runs(parts: Column, window: int) -> Column:
+    """``window`` parts from each part on, as ``s0, s1, ...``; null beyond the end."""
+    ahead = [F.slice(parts, k + 1, F.size(parts)).alias(f"s{k}") for k in range(window)]
+    return F.arrays_zip(*ahead)
 
-    def longer(seen: Column, k: Column) -> Column:
-        mark = F.get("marks", k)
-        return F.when((seen["chars"] >= PASSAGE_CHARS) | mark.isNull(), seen).otherwise(
-            F.struct(
-                (seen["n"] + 1).alias("n"),
-                (seen["chars"] + mark["size"]).alias("chars"),
-                F.xxhash64(seen["h1"], mark["h1"]).alias("h1"),
-                F.xxhash64(seen["h2"], mark["h2"]).alias("h2"),
+
+def _windows(docs: DataFrame, window: int) -> DataFrame:
+    """``id, body, at, whole`` and a 96-bit hash of each run.  ``at`` counts what is not
+    blank: lines if the run is of ``whole`` lines, else pieces.  A document with fewer than
+    ``window`` lines is also one run of lines."""
+    texts = _keyed(docs.select("doc_id", "text").where(F.trim(F.translate("text", "\n", "")) != ""))
+    parts = [f"s{k}" for k in range(window)]
+    last = F.col(parts[-1]).isNotNull()
+
+    def runs(whole: bool, cut: str, counts: Column) -> DataFrame:
+        filled = F.array_remove(F.transform(F.split("row.text", cut), lambda s: F.trim(s)), "")
+        return (
+            texts.select("id", "body", filled.alias("parts"))
+            .select("id", "body", F.posexplode(_runs(F.col("parts"), window)).alias("at", "run"))
+            .select("id", "body", "at", "run.*")
+            .where(counts)
+            .select(
+                "id", "body", "at", F.lit(whole).alias("whole"),
+                F.xxhash64(F.lit(whole), *parts).alias("h1"), F.hash(F.lit(whole), *parts).alias("h2"),
             )
         )
 
-    def run(seen: Column) -> Column:
-        whole = (seen["chars"] >= PASSAGE_CHARS) | (seen["n"] == PASSAGE_SENTENCES)
-        return F.struct(i.alias("at"), F.when(whole, seen["n"]).otherwise(0).alias("n"), seen["h1"].alias("h1"), seen["h2"].alias("h2"))
-
-    return F.aggregate(F.sequence(i, i + PASSAGE_SENTENCES - 1), start, longer, run)
-
-
-def _windows(docs: DataFrame, window: int) -> DataFrame:
-    """``id, body, at, n`` and a 128-bit hash of each run.  ``at`` counts sentences that are
-    not blank, and ``n`` is their number; for runs of lines ``at`` counts lines and ``n`` is
-    0.  A document with fewer than ``window`` lines is also one run of lines."""
-    text = F.transform("filled", lambda i: F.trim(F.array_join(F.get("lines", i), " ")))
-    sentences = F.transform("spots", lambda at: F.trim(_sentence(at)))
-    marks = F.transform(
-        sentences, lambda s: F.struct(F.length(s).alias("size"), F.xxhash64(s).alias("h1"), F.xxhash64(F.lit(1), s).alias("h2"))
-    )
-    last = F.greatest(F.size("filled") - window, F.lit(0))
-    of_lines = F.transform(
-        F.sequence(F.lit(0), last),
-        lambda i: F.struct(
-            i.alias("at"),
-            F.lit(0).alias("n"),
-            F.xxhash64(F.slice("text", i + 1, window)).alias("h1"),
-            F.xxhash64(F.lit(1), F.slice("text", i + 1, window)).alias("h2"),
-        ),
-    )
-    of_sentences = F.filter(F.transform("marks", lambda _, i: _passage(i)), lambda run: run["n"] > 0)
-    return (
-        _split(_keyed(docs.select("doc_id", "text").where(F.trim(F.translate("text", "\n", "")) != "")))
-        .select("id", "body", "filled", text.alias("text"), marks.alias("marks"))
-        .select("id", "body", F.explode(F.concat(of_lines, of_sentences)).alias("w"))
-        .select("id", "body", "w.*")
-    )
+    size = sum((F.length(p) for p in parts), F.lit(0))
+    return runs(True, "\n", last | (F.col("at") == 0)).union(runs(False, "\n|" + _PIECE_END, last & (size >= PASSAGE_CHARS)))
 
 
 def _rest() -> Column:
-    """Places of the sentences that no run in ``starts`` covers, in order."""
+    """Places of the pieces that no run in ``starts`` covers, in order."""
     every = F.flatten(F.transform("lines", lambda line, i: F.transform(line, lambda _, k: i * F.lit(_LINE) + k)))
     gone = F.transform(
         "starts",
         lambda run: F.when(
-            run["n"] > 0, F.transform(F.sequence(run["at"], run["at"] + run["n"] - 1), lambda k: F.get("spots", k))
+            ~run["whole"], F.slice("spots", run["at"] + 1, run["window"])
         ).otherwise(
             F.flatten(
                 F.transform(
@@ -139,32 +117,33 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with later occurrences of repeated passages cut from ``text``, and the number
     of lines cut as a whole as ``removed_lines`` (in place of any column of that name).
 
-    Lines and sentences compare without the spaces around them.  Blank lines are no part of
+    Lines and pieces compare without the spaces around them.  Blank lines are no part of
     a passage and stay.  A null text stays null.  A document all of which stood earlier
     keeps an empty text.  Rows repeated with the same id and the same text are one document
     and get the same text.  Documents without an id come last in the order.
     """
     occurrence = F.struct("id", "body", "at")
+    # Stored, as finding repeated runs and their later occurrences both take all of them.
+    windows = stored(_windows(docs, window), "windows")
     repeated = (
-        _windows(docs, window)
-        .groupBy("h1", "h2")
+        windows.groupBy("h1", "h2")
         .agg(F.min(occurrence).alias("first"), F.max(occurrence).alias("last"))
         .where("first != last")
         .select("h1", "h2", "first")
     )
     # Stored, so that the join shuffles both sides itself and a very common window can be split.
     repeated = stored(repeated, "repeated_windows")
-    later = _windows(docs, window).join(repeated, ["h1", "h2"]).where(occurrence != F.col("first"))
-    run = F.struct("at", "n", F.lit(window).alias("window"))
+    later = windows.join(repeated, ["h1", "h2"]).where(occurrence != F.col("first"))
+    run = F.struct("at", "whole", F.lit(window).alias("window"))
     covered = later.groupBy("id", "body").agg(F.collect_set(run).alias("starts"))
     # This table grows with the corpus, so texts and positions meet in a shuffle at any size.
     covered = stored(covered, "covered_lines").hint("merge")
 
-    # Sentences of one line are joined by the space, lines by the newline at which they were cut.
+    # Pieces of one line are joined by the space, lines by the newline at which they were cut.
     pieces = F.transform(
         "kept",
         lambda at, k: F.concat(
-            F.when(k == 0, "").when(_line(F.get("kept", k - 1)) == _line(at), " ").otherwise("\n"), _sentence(at)
+            F.when(k == 0, "").when(_line(F.get("kept", k - 1)) == _line(at), " ").otherwise("\n"), _piece(at)
         ),
     )
     cut = F.col("starts").isNotNull()

@@ -146,6 +146,23 @@ def test_passages_inside_a_line_go_once_seen(spark):
     assert out == docs | {2: f"{c}  {d}\n{b} {a}\n\n{d}", 3: f"{c}\n{e}"}
 
 
+def test_passage_without_punctuation_goes_once_seen(spark):
+    rnd = random.Random(4)
+
+    def words(n):
+        return " ".join("".join(rnd.choices("abcdefgh", k=5)) for _ in range(n))
+
+    passage = words(80)
+    docs = {i: f"{words(20)} {passage} {words(20)}" for i in range(6)}
+    rows = spark.createDataFrame(list(docs.items()), "doc_id bigint, text string").repartition(3)
+    out = {r.doc_id: r.text.split() for r in lines.drop_repeated_lines(rows).collect()}
+    assert out[0] == docs[0].split()
+    # Words at both ends stay, as pieces there begin or end outside of the passage.
+    for i in range(1, 6):
+        assert out[i][:20] == docs[i].split()[:20] and out[i][-20:] == docs[i].split()[-20:]
+        assert len(out[i]) < 40 + 30
+
+
 def test_line_dedup_of_odd_rows(odd_docs, no_docs):
     out = lines.drop_repeated_lines(odd_docs)
     assert out.columns == [*odd_docs.columns, "removed_lines"]
