@@ -10,18 +10,28 @@ goes as a whole.  Everything removed still stands somewhere earlier.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.corpus import corpus_table, stored
 
 WINDOW = 3
-#: Characters from which a run of pieces is a passage: about ten words.
-PASSAGE_CHARS = 60
+#: Characters from which a run of pieces is a passage: about eleven words.
+PASSAGE_CHARS = 70
 
 # The space after a piece.  What is cut depends on the text just before only, so that copies
-# are cut alike anywhere.  The first part only saves the look at forty characters.
-_PIECE_END = r" (?<=[dhstry\p{P}\p{N}] )(?:(?<=[.!?,;:] )|(?<=[^.!?,;:\n]{40}. ))"
+# are cut alike anywhere: after a sentence, a longer part of one, or, where punctuation is
+# missing, some of the words.  Each condition has a fixed length, which makes it quick.
+_PIECE_END = (
+    r" (?:(?<=[.!?] )(?<=[^.!?\n]{12}..)|(?<=[,;:] )(?<=[^.!?,;:\n]{20}..)"
+    r"|(?<=[dlry\p{P}\p{N}] )(?<=[^.!?,;:\n]{40}..))"
+)
+#: Runs that make up more than this share of a sample count as common.
+COMMON_SHARE = 1e-4
+# One document in so many is in the sample.
+_SAMPLE = 64
+# Common runs are first compared in so many parts.
+_PARTS = 64
 # A piece's place is its line times this, plus its number in the line.
 _LINE = 1 << 32
 
@@ -48,7 +58,7 @@ def _split(keyed: DataFrame, wanted: Column | None = None) -> DataFrame:
         F.transform(
             "lines",
             lambda line, i: F.filter(
-                F.transform(line, lambda s, k: F.when(F.trim(s) != "", i * F.lit(_LINE) + k)), lambda at: at.isNotNull()
+                F.transform(line, lambda s, k: F.when(s != "", i * F.lit(_LINE) + k)), lambda at: at.isNotNull()
             ),
         )
     )
@@ -73,12 +83,12 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
     """``id, body, at, whole`` and a 96-bit hash of each run.  ``at`` counts what is not
     blank: lines if the run is of ``whole`` lines, else pieces.  A document with fewer than
     ``window`` lines is also one run of lines."""
-    texts = _keyed(docs.select("doc_id", "text").where(F.trim(F.translate("text", "\n", "")) != ""))
+    texts = _keyed(docs.select("doc_id", "text").where("text != ''"))
     parts = [f"s{k}" for k in range(window)]
     last = F.col(parts[-1]).isNotNull()
 
-    def runs(whole: bool, cut: str, counts: Column) -> DataFrame:
-        filled = F.array_remove(F.transform(F.split("row.text", cut), lambda s: F.trim(s)), "")
+    def runs(whole: bool, pieces: Column, counts: Column) -> DataFrame:
+        filled = F.array_remove(pieces, "")
         return (
             texts.select("id", "body", filled.alias("parts"))
             .select("id", "body", F.posexplode(_runs(F.col("parts"), window)).alias("at", "run"))
@@ -91,7 +101,31 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
         )
 
     size = sum((F.length(p) for p in parts), F.lit(0))
-    return runs(True, "\n", last | (F.col("at") == 0)).union(runs(False, "\n|" + _PIECE_END, last & (size >= PASSAGE_CHARS)))
+    of_lines = runs(True, F.transform(F.split("row.text", "\n"), lambda s: F.trim(s)), last | (F.col("at") == 0))
+    return of_lines.union(runs(False, F.split("row.text", "\n|" + _PIECE_END), last & (size >= PASSAGE_CHARS)))
+
+
+def _later(docs: DataFrame, window: int) -> DataFrame:
+    """The runs that stood earlier: ``id, body, at, whole``.
+
+    Equal runs are numbered in one task, except for common ones: of these, every part is
+    numbered apart, and then the first of the parts.
+    """
+    sample = _windows(docs.where(F.xxhash64("doc_id", "text") % _SAMPLE == 0), window).groupBy("h1", "h2").count()
+    sample = stored(sample.where("count > 1"), "sampled_windows")
+    least = sample.agg(F.sum("count")).first()[0] or 0
+    # Fewer than 1 / COMMON_SHARE rows.
+    common = F.broadcast(sample.where(F.col("count") > F.lit(least * COMMON_SHARE + _SAMPLE)).select("h1", "h2", F.lit(_PARTS).alias("parts")))
+    order = ["id", "body", "at"]
+    numbered = (
+        _windows(docs, window).join(common, ["h1", "h2"], "left")
+        .withColumn("part", F.when(F.col("parts").isNotNull(), F.pmod(F.xxhash64("id", "body"), "parts")))
+        .withColumn("n", F.rank().over(Window.partitionBy("h1", "h2", "part").orderBy(*order)))
+        .where("n > 1 or part is not null")
+    )
+    numbered = stored(numbered, "repeated_windows")
+    first = numbered.where("n = 1").withColumn("n", F.rank().over(Window.partitionBy("h1", "h2").orderBy(*order)))
+    return numbered.union(first).where("n > 1").select(*order, "whole")
 
 
 def _rest() -> Column:
@@ -117,25 +151,13 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with later occurrences of repeated passages cut from ``text``, and the number
     of lines cut as a whole as ``removed_lines`` (in place of any column of that name).
 
-    Lines and pieces compare without the spaces around them.  Blank lines are no part of
+    Lines compare without the spaces around them.  Blank lines are no part of
     a passage and stay.  A null text stays null.  A document all of which stood earlier
     keeps an empty text.  Rows repeated with the same id and the same text are one document
     and get the same text.  Documents without an id come last in the order.
     """
-    occurrence = F.struct("id", "body", "at")
-    # Stored, as finding repeated runs and their later occurrences both take all of them.
-    windows = stored(_windows(docs, window), "windows")
-    repeated = (
-        windows.groupBy("h1", "h2")
-        .agg(F.min(occurrence).alias("first"), F.max(occurrence).alias("last"))
-        .where("first != last")
-        .select("h1", "h2", "first")
-    )
-    # Stored, so that the join shuffles both sides itself and a very common window can be split.
-    repeated = stored(repeated, "repeated_windows")
-    later = windows.join(repeated, ["h1", "h2"]).where(occurrence != F.col("first"))
     run = F.struct("at", "whole", F.lit(window).alias("window"))
-    covered = later.groupBy("id", "body").agg(F.collect_set(run).alias("starts"))
+    covered = _later(docs, window).groupBy("id", "body").agg(F.collect_set(run).alias("starts"))
     # This table grows with the corpus, so texts and positions meet in a shuffle at any size.
     covered = stored(covered, "covered_lines").hint("merge")
 

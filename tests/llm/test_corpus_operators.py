@@ -160,7 +160,7 @@ def test_passage_without_punctuation_goes_once_seen(spark):
     # Words at both ends stay, as pieces there begin or end outside of the passage.
     for i in range(1, 6):
         assert out[i][:20] == docs[i].split()[:20] and out[i][-20:] == docs[i].split()[-20:]
-        assert len(out[i]) < 40 + 30
+        assert len(out[i]) < 40 + 40
 
 
 def test_line_dedup_of_odd_rows(odd_docs, no_docs):
