@@ -267,7 +267,7 @@ def repair_conversations(conversations: DataFrame) -> DataFrame:
     """``conversations`` as :func:`structured` gives them, with the ``cost`` of the cheapest
     repair, its edits' initials as ``audit``, and the ``repaired`` turns, in place of
     ``turns`` and ``symbols``.  They are read more than once, so they should be stored."""
-    grammar = _learned(conversations.groupBy("symbols").count())
+    grammar = _learned(stored(conversations.groupBy("symbols").count(), "conversation_symbols"))
     rest = [c for c in conversations.columns if c not in ("turns", "symbols")]
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
