@@ -3,6 +3,8 @@ stay inside whole-stage code generation; none is a Python UDF."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,6 +85,24 @@ def keyed_uniform(seed: int, tag: str, *keys: ColumnOrName) -> Column:
     return (F.shiftrightunsigned(h, 11).cast("double") + 0.5) / float(2**53)
 
 
+def poisson(u: ColumnOrName, mean: float) -> Column:
+    """A Poisson number of the given ``mean`` (up to a few hundred), from a uniform draw
+    ``u`` in (0, 1): how many steps of the distribution lie below it."""
+    chance = below = math.exp(-mean)
+    steps = []
+    while len(steps) < mean or chance > 1e-17:
+        steps.append(below)
+        chance *= mean / len(steps)
+        below += chance
+    return sum(((col(u) > F.lit(step)).cast("int") for step in steps), F.lit(0))
+
+
+def geometric(u: ColumnOrName, p: float) -> Column:
+    """The number of the first success in trials of chance ``p``, from a uniform draw ``u``
+    in (0, 1)."""
+    return (F.floor(F.log(col(u)) / math.log1p(-p)) + 1).cast("int") if p < 1 else F.lit(1)
+
+
 def money_text(c: ColumnOrName, symbol: str = "€") -> Column:
     """Amount rounded to 2 places with thousands separators, e.g. '€1,093.03'."""
     return F.concat(F.lit(symbol), F.format_number(F.round(col(c), 2), 2))
