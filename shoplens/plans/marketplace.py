@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.stats import exact_quantiles
 from shoplens.operators.versions import newest_per_key
+from shoplens.sources.storage import materialize, run_dir
 from shoplens.sources.tables import read_table
 
 ITEM_FIELDS = ["item_id", "title", "price", "currency", "sold", "ended_at", "condition", "seller"]
@@ -47,8 +48,11 @@ def sold_search(
 ) -> DataFrame:
     """Sold items whose title holds every keyword (case ignored) and that ended within
     ``days_back`` days up to ``as_of``; newest first, at most ``min(limit, 200)``."""
+    return _sold(latest_listing(items), keywords, as_of, days_back, limit)
+
+
+def _sold(cur: DataFrame, keywords: str, as_of: dt.datetime, days_back: int, limit: int) -> DataFrame:
     words = [w.lower() for w in keywords.split()]
-    cur = latest_listing(items)
     title = F.lower(F.col("title"))
     cond = F.coalesce(F.col("sold"), F.lit(False)) & F.col("ended_at").between(
         F.lit(as_of) - F.expr(f"INTERVAL {int(days_back)} DAYS"), F.lit(as_of)
@@ -119,25 +123,16 @@ ORDER BY ended_at DESC, item_id LIMIT 100
 """
 
 
-def price_guide(items: DataFrame) -> DataFrame:
-    """Per search and currency: how many of the found items sold, and at which prices.
+def price_statistics(listings: DataFrame, by: str) -> DataFrame:
+    """Per ``by`` and currency: how many of the ``listings`` sold, and at which prices.
 
-    Searches compare without outer white space and case.  An item counts once in each
-    search that found it, as its newest listing there shows it.  A null currency is a group
-    of its own.  Null and NaN prices count as sold items but not as prices.
+    A null currency is a group of its own.  Null and NaN prices count as sold items but not
+    as prices.
     """
-    found = items.where(F.col("item_id").isNotNull()).withColumn(
-        "search", F.lower(F.regexp_replace("query", r"^\s+|\s+$", ""))
-    )
-    current = newest_per_key(
-        found,
-        ["search", "item_id"],
-        [F.col("fetched_at").desc(), F.col("response_id").desc(), F.col("position").asc()],
-    )
     # Null currencies get a key that joins.
-    group = ["search", "known", "code"]
-    current = current.select(
-        "search",
+    group = [by, "known", "code"]
+    current = listings.select(
+        by,
         F.col("currency").isNotNull().alias("known"),
         F.coalesce("currency", F.lit("")).alias("code"),
         F.coalesce("sold", F.lit(False)).alias("sold"),
@@ -151,14 +146,27 @@ def price_guide(items: DataFrame) -> DataFrame:
     )
     medians = exact_quantiles(current.where(F.col("price").isNotNull()), group, "price", [0.5])
     return counts.join(medians.select(*group, F.col("q")[0].alias("median_price")), group, "left").select(
-        "search",
-        F.when(F.col("known"), F.col("code")).alias("currency"),
-        "items",
-        "sold_items",
-        (F.col("sold_items") / F.col("items")).alias("sell_through"),
-        "low_price",
-        "median_price",
-        "high_price",
+        by, F.when(F.col("known"), F.col("code")).alias("currency"), "items", "sold_items", "low_price", "median_price", "high_price"
+    )
+
+
+def price_guide(items: DataFrame) -> DataFrame:
+    """Per search and currency: how many of the found items sold, and at which prices.
+
+    Searches compare without outer white space and case.  An item counts once in each
+    search that found it, as its newest listing there shows it.
+    """
+    found = items.where(F.col("item_id").isNotNull()).withColumn(
+        "search", F.lower(F.regexp_replace("query", r"^\s+|\s+$", ""))
+    )
+    current = newest_per_key(
+        found,
+        ["search", "item_id"],
+        [F.col("fetched_at").desc(), F.col("response_id").desc(), F.col("position").asc()],
+    )
+    return price_statistics(current, "search").select(
+        "search", "currency", "items", "sold_items", (F.col("sold_items") / F.col("items")).alias("sell_through"),
+        "low_price", "median_price", "high_price",
     )
 
 
@@ -178,3 +186,115 @@ SELECT search, currency, count(*) AS items, count(*) FILTER (WHERE sold) AS sold
        min(price) AS low_price, median(price) AS median_price, max(price) AS high_price
 FROM c GROUP BY 1, 2
 """
+
+
+# --- searching titles by pieces of words --------------------------------------------------
+
+#: Letters of a piece.  Shorter words are one piece.
+PIECE = 3
+
+
+def _pieces(text: F.Column, size: int = PIECE) -> F.Column:
+    """Every run of ``size`` letters in ``text``, once."""
+    letters = F.filter(F.split(text, ""), lambda c: c != "")
+    runs = letters
+    for k in range(1, size):
+        runs = F.zip_with(runs, F.slice(letters, k + 1, F.greatest(F.size(letters), F.lit(1))), lambda a, b: F.concat(a, b))
+    return F.array_distinct(F.filter(runs, lambda run: run.isNotNull()))
+
+
+def _word_pieces(words: F.Column) -> F.Column:
+    """The pieces of which a title that contains all ``words`` must contain each."""
+    return F.array_distinct(F.flatten(F.transform(words, lambda w: F.when(F.length(w) <= PIECE, F.array(w)).otherwise(_pieces(w)))))
+
+
+def titles_containing(searches: DataFrame, key: str, listings: DataFrame) -> DataFrame:
+    """``key`` of each search beside every one of ``listings`` whose title contains all of its
+    ``words``, also inside longer words.  Case is ignored, accents count.
+
+    A title is only compared with the searches whose rarest piece it has, so that common
+    words cost nothing.  Searches without words find nothing.  ``listings`` is read twice.
+    """
+    low = searches.select(key, F.transform("words", lambda w: F.lower(w)).alias("words")).where(F.size("words") > 0)
+    wanted = low.select(key, "words", F.explode(_word_pieces(F.col("words"))).alias("piece"))
+    sizes = sorted(r[0] for r in wanted.select(F.length("piece")).distinct().collect())  # at most PIECE
+    if not sizes:
+        return listings.limit(0).join(low.select(key).limit(0))
+    title = F.lower("title")
+    held = listings.where("title is not null").withColumn("piece", F.explode(F.concat(*[_pieces(title, n) for n in sizes])))
+    counts = held.join(wanted.select("piece").distinct(), "piece").groupBy("piece").agg(F.count(F.lit(1)).alias("titles"))
+    # A piece that no title has is the rarest, and its search finds nothing.
+    rarest = wanted.join(counts, "piece", "left").groupBy(key).agg(
+        F.min(F.struct(F.coalesce("titles", F.lit(0)).alias("titles"), "piece")).alias("rarest"), F.first("words").alias("words")
+    )
+    found = held.join(rarest.select(key, "words", F.col("rarest.piece").alias("piece")), "piece")
+    # The title stands beside each word, as the planner overlooks columns that only a lambda names.
+    pairs = F.arrays_zip(F.col("words").alias("word"), F.array_repeat(title, F.size("words")).alias("title"))
+    return found.where(F.forall(pairs, lambda pair: F.contains(pair["title"], pair["word"]))).drop("piece", "words")
+
+
+def catalog_market_check(products: DataFrame, items: DataFrame) -> DataFrame:
+    """Per catalog product and currency, what marketplace items named like it sell for.
+
+    An item is named like a product if its title contains every word of the product's name;
+    parts of the name with a digit are numbers and sizes, not words.  Prices are not
+    converted, so each currency stands apart.  Products without such items do not appear.
+    """
+    spark = items.sparkSession
+    listings = materialize(spark, latest_listing(items), run_dir(spark, "current_listings"))
+    words = F.filter(F.split("name", r"\s+"), lambda w: (w != "") & ~w.rlike("[0-9]"))
+    found = titles_containing(products.select("product_id", words.alias("words")), "product_id", listings.select("title", "price", "currency", "sold"))
+    return price_statistics(found, "product_id").join(products.select("product_id", F.col("price")), "product_id").select(
+        "product_id", "currency", "price", "items", "sold_items", "median_price"
+    )
+
+
+def catalog_market_check_job(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_market_check(read_table(spark, root, "products"), listed_items(read_table(spark, root, "listing_responses")))
+
+
+CATALOG_MARKET_CHECK_SQL = f"""
+WITH {ITEMS_CTE},
+p AS (SELECT product_id, price, list_filter(string_split_regex(lower(name), '\\s+'), lambda w: w <> '' AND NOT regexp_matches(w, '[0-9]')) AS words
+      FROM products),
+m AS (SELECT p.product_id, p.price AS own, la.* FROM p JOIN la
+      ON len(words) > 0 AND len(list_filter(words, lambda w: NOT contains(lower(title), w))) = 0 AND title IS NOT NULL)
+SELECT product_id, currency, any_value(own) AS price, count(*) AS items, count(*) FILTER (WHERE sold) AS sold_items,
+       median(price) FILTER (WHERE sold AND NOT isnan(price)) AS median_price
+FROM m GROUP BY product_id, currency
+"""
+
+#: Parts of each table of a search index.
+INDEX_PARTS = 64
+
+
+def _part(c: str) -> F.Column:
+    return F.pmod(F.xxhash64(c), F.lit(INDEX_PARTS)).cast("int")
+
+
+def write_search_index(items: DataFrame, folder: str) -> None:
+    """The current listings, and which of them have each piece in their title, as two tables
+    cut into parts, for :func:`search_index`."""
+    listings = latest_listing(items).withColumn("part", _part("item_id"))
+    listings.repartition("part").write.partitionBy("part").parquet(f"{folder}/listings")
+    stored = items.sparkSession.read.parquet(f"{folder}/listings")
+    pieces = stored.select("item_id", F.explode(_pieces(F.lower("title"))).alias("piece")).withColumn("part", _part("piece"))
+    pieces.repartition("part").sortWithinPartitions("part", "piece").write.partitionBy("part").parquet(f"{folder}/pieces")
+
+
+def search_index(
+    spark: SparkSession, folder: str, keywords: str, as_of: dt.datetime, days_back: int = 30, limit: int = 100
+) -> DataFrame:
+    """:func:`sold_search` on an index: only titles that have every piece of the keywords are
+    read.  Keywords shorter than a piece are only compared with what the others find; if
+    there are no others, all listings are read."""
+    listings = spark.read.parquet(f"{folder}/listings")
+    low = [w.lower() for w in keywords.split()]
+    pieces = sorted({w[i : i + PIECE] for w in low for i in range(len(w) - PIECE + 1)})
+    if pieces:
+        table = spark.createDataFrame([(p,) for p in pieces], "piece string")
+        parts = [r[0] for r in table.select(_part("piece")).distinct().collect()]
+        having = spark.read.parquet(f"{folder}/pieces").where(F.col("part").isin(parts) & F.col("piece").isin(pieces))
+        ids = having.groupBy("item_id").count().where(F.col("count") == len(pieces)).select("item_id", _part("item_id").alias("part"))
+        listings = listings.join(ids, ["part", "item_id"], "left_semi")
+    return _sold(listings, keywords, as_of, days_back, limit)
