@@ -85,6 +85,14 @@ def keyed_uniform(seed: int, tag: str, *keys: ColumnOrName) -> Column:
     return (F.shiftrightunsigned(h, 11).cast("double") + 0.5) / float(2**53)
 
 
+def clock_micros(c: ColumnOrName) -> Column:
+    """Microseconds since the epoch as a double (exact below 2^53), read from the clock
+    without a time zone."""
+    at = col(c).cast("timestamp_ntz")
+    seconds = F.datediff(F.to_date(at), F.lit("1970-01-01")) * 86400 + F.hour(at) * 3600 + F.minute(at) * 60
+    return seconds.cast("double") * 1e6 + F.extract(F.lit("SECOND"), at).cast("double") * 1e6
+
+
 def poisson(u: ColumnOrName, mean: float) -> Column:
     """A Poisson number of the given ``mean`` (up to a few hundred), from a uniform draw
     ``u`` in (0, 1): how many steps of the distribution lie below it."""

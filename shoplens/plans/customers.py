@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import month_start
-from shoplens.operators.sequence import rank_in_group
+from shoplens.operators.sequence import rank_in_group, running_total
 from shoplens.operators.stats import box_stats
 from shoplens.operators.topk import top_k
 from shoplens.operators.versions import current_orders
@@ -299,3 +299,38 @@ SELECT p.kept AS customer_id, merged_ids, email, phone, state,
        coalesce(orders, 0) AS orders, coalesce(revenue, 0) AS revenue
 FROM p LEFT JOIN o USING (kept)
 """
+
+
+def value_scores(orders: DataFrame) -> DataFrame:
+    """Each buying customer's last order, number of orders and spending, each also as a score
+    from 1 to 5: the fifth of all customers above which it lies.
+
+    A score needs the number of customers below a value.  That is a running count over
+    distinct values, so equal customers score alike and no task holds all of them.
+    """
+    spark = orders.sparkSession
+    facts = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order"), F.count(F.lit(1)).alias("orders"), F.round(F.sum("total"), 2).alias("spend")
+    )
+    facts = scored = materialize(spark, facts, run_dir(spark, "customer_values"))
+    n = facts.count()
+    for value, score in (("last_order", "recency_score"), ("orders", "frequency_score"), ("spend", "spend_score")):
+        sizes = facts.groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+        below = F.col("up_to") - F.col("n")
+        fifths = running_total(sizes, [], [value], "n", out="up_to").select(value, (F.floor(5 * below / n) + 1).cast("int").alias(score))
+        scored = scored.join(fifths, value)
+    return scored.select("customer_id", "last_order", "orders", "spend", "recency_score", "frequency_score", "spend_score")
+
+
+def customer_value_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    return value_scores(current_orders(read_table(spark, root, "shop_orders")))
+
+
+CUSTOMER_VALUE_SCORES_SQL = """
+WITH cur AS (SELECT * FROM shop_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY last_updated DESC) = 1),
+c AS (SELECT customer_id, max(order_date) AS last_order, count(*) AS orders, round(sum(total), 2) AS spend
+      FROM cur WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT *, (1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER ())::INT AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER ())::INT AS frequency_score,
+       (1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER ())::INT AS spend_score FROM c
+"""

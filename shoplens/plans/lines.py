@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import category_key, month_start, strip_ws
+from shoplens.functions.columns import category_key, month_start, strip_ws, with_row
 from shoplens.operators.topk import top_k, top_k_per_group
-from shoplens.operators.versions import current_orders, distinct_lines
+from shoplens.operators.versions import current_orders, distinct_lines, distinct_rows
 from shoplens.sources.storage import run_dir, write_parquet
 from shoplens.sources.tables import read_table
 
@@ -509,3 +509,39 @@ SELECT order_id, row_number() OVER (PARTITION BY order_id ORDER BY order_item_id
          AS discount_rate
 FROM k
 """
+
+
+def bought_together(lines: DataFrame) -> DataFrame:
+    """Every pair of products that some order holds both of: how many orders do, how many hold
+    each, and how much likelier that is than by chance (``lift``).
+
+    Repeated lines and quantities do not matter.  Pairs leave an order's sorted products one
+    by one and are counted before they are shuffled; there are never more counts than pairs
+    of catalog products.
+    """
+    held = distinct_rows(lines, "order_id", "product_id").where("product_id is not null")
+    orders = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    every = lines.agg(F.count_distinct("order_id").alias("every"))
+    baskets = held.groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("products")).where(F.size("products") > 1)
+    first = baskets.select("products", F.posexplode("products").alias("at", "product_a"))
+    pairs = first.select("product_a", F.explode(F.slice("products", F.col("at") + 2, F.size("products"))).alias("product_b"))
+    counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both"))
+    for side in "ab":
+        counted = counted.join(orders.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")), f"product_{side}")
+    lift = F.col("orders_both") * F.col("every") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return with_row(counted, every).select("product_a", "product_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def products_bought_together_job(spark: SparkSession, root: str) -> DataFrame:
+    return bought_together(read_table(spark, root, "order_lines").select("order_id", "product_id"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH h AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS orders FROM h GROUP BY 1),
+b AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_both
+      FROM h x JOIN h y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders_both, a.orders AS orders_a, c.orders AS orders_b,
+       orders_both * (SELECT count(DISTINCT order_id) FROM order_lines) / (a.orders::DOUBLE * c.orders) AS lift
+FROM b JOIN n a ON product_a = a.product_id JOIN n c ON product_b = c.product_id
+"""

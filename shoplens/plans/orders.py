@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import month_ordinal, month_start, ordinal_to_month
+from shoplens.functions.columns import clock_micros, month_ordinal, month_start, ordinal_to_month
 from shoplens.operators.calendar import month_spine
 from shoplens.operators.sequence import global_sequence
+from shoplens.operators.stats import exact_quantiles
 from shoplens.operators.versions import current_orders
 from shoplens.sources.keyed import merge_keyed, read_keyed
 from shoplens.sources.storage import materialize, run_dir, write_parquet
@@ -601,3 +602,52 @@ ORDERS_CURRENT_STATE_SQL = f"""
 WITH {CURRENT_ORDERS_CTE}
 SELECT {", ".join(ORDER_COLUMNS)} FROM cur
 """
+
+
+def fulfilment_times(feed: DataFrame) -> DataFrame:
+    """Per month, how long orders took from processing to shipping, and on to delivery, in
+    days, with exact medians and 90th percentiles.
+
+    An order reaches a status with the first version that shows it.  The month is that of
+    the order's date in its newest version.
+    """
+    def reached(status: str) -> F.Column:
+        return F.min(F.when(F.col("status") == status, clock_micros("last_updated"))).alias(status)
+
+    orders = feed.groupBy("order_id").agg(
+        month_start(F.max_by("order_date", "last_updated")).alias("month"), *map(reached, ("processing", "shipped", "delivered"))
+    )
+    steps = {"ship": ("processing", "shipped"), "deliver": ("shipped", "delivered")}
+    times = orders.select(
+        "month", F.explode(F.array(*[F.struct(F.lit(k).alias("step"), ((F.col(b) - F.col(a)) / 86_400e6).alias("days")) for k, (a, b) in steps.items()])).alias("t")
+    ).select("month", "t.*").where("days >= 0")
+    quantiles = exact_quantiles(times, ["month", "step"], "days", [0.5, 0.9])
+
+    def of(step: str, value: F.Column) -> F.Column:
+        return F.max(F.when(F.col("step") == step, value))
+
+    return quantiles.groupBy("month").agg(*[
+        column
+        for step, (_, count) in steps.items()
+        for column in (
+            F.coalesce(of(step, F.col("n")), F.lit(0)).cast("bigint").alias(count),
+            of(step, F.col("q")[0]).alias(f"median_days_to_{step}"),
+            of(step, F.col("q")[1]).alias(f"p90_days_to_{step}"),
+        )
+    ])
+
+
+def order_fulfilment_times_job(spark: SparkSession, root: str) -> DataFrame:
+    return fulfilment_times(read_table(spark, root, "shop_orders"))
+
+
+ORDER_FULFILMENT_TIMES_SQL = """
+WITH o AS (SELECT order_id, date_trunc('month', arg_max(order_date, last_updated))::DATE AS month,
+                  epoch_us(min(last_updated) FILTER (WHERE status = 'processing')) AS p,
+                  epoch_us(min(last_updated) FILTER (WHERE status = 'shipped')) AS s,
+                  epoch_us(min(last_updated) FILTER (WHERE status = 'delivered')) AS d FROM shop_orders GROUP BY 1),
+t AS (SELECT month, CASE WHEN s >= p THEN (s - p) / 86400e6 END AS ship, CASE WHEN d >= s THEN (d - s) / 86400e6 END AS deliver FROM o)
+SELECT month, count(ship) AS shipped, quantile_cont(ship, 0.5) AS median_days_to_ship, quantile_cont(ship, 0.9) AS p90_days_to_ship,
+       count(deliver) AS delivered, quantile_cont(deliver, 0.5) AS median_days_to_deliver, quantile_cont(deliver, 0.9) AS p90_days_to_deliver
+FROM t GROUP BY month HAVING count(ship) + count(deliver) > 0
+"""

@@ -514,3 +514,51 @@ SELECT g.entity, g.month, coalesce(a.weight, 0.3) AS weight, coalesce(a.repeat_r
        (a.weight IS NULL OR a.repeat_rate IS NULL OR a.avg_order_value_usd IS NULL) AS from_default
 FROM g LEFT JOIN alloc a USING (entity, month)
 """
+
+
+# --- forecasts ----------------------------------------------------------------------------
+
+#: Known quarters from which an entity gets a forecast.
+LEAST_QUARTERS = 8
+
+
+def forecast_sales(sales: DataFrame, year: int) -> DataFrame:
+    """``entity, quarter_start, forecast_usd_mln`` for the quarters of ``year``, from the
+    quarters before it.
+
+    ``sales`` has ``entity, period_start, sales``.  The logarithm of an entity's sales follows
+    a straight line, its growth; each quarter of the year lies off that line by its own
+    average, the season.  Entities with too few known quarters get null.
+    """
+    age = month_ordinal("period_start") / 3 - year * 4
+    known = sales.where((F.year("period_start") < year) & F.col("sales").isNotNull()).select(
+        "entity", F.quarter("period_start").alias("season"), age.alias("age"), "sales", F.when(F.col("sales") > 0, F.log("sales")).alias("size")
+    )
+    trend = known.groupBy("entity").agg(
+        F.count("sales").alias("quarters"), F.avg("sales").alias("mean"),
+        F.regr_slope("size", "age").alias("slope"), F.regr_intercept("size", "age").alias("level"),
+    )
+    line = F.col("level") + F.col("slope") * F.col("age")
+    seasons = known.join(trend, "entity").groupBy("entity", "season").agg(F.avg(F.col("size") - line).alias("off"))
+    ahead = sales.select("entity").distinct().withColumn("season", F.explode(F.sequence(F.lit(1), F.lit(4))))
+    ahead = ahead.withColumn("age", F.col("season") - 1.0).join(trend, "entity", "left").join(seasons, ["entity", "season"], "left")
+    size = F.coalesce(F.exp(line + F.coalesce("off", F.lit(0.0))), F.col("mean"))
+    return ahead.select(
+        "entity", F.make_date(F.lit(year), F.col("season") * 3 - 2, F.lit(1)).alias("quarter_start"),
+        F.when(F.col("quarters") >= LEAST_QUARTERS, size).alias("forecast_usd_mln"),
+    )
+
+
+def sales_forecast(spark: SparkSession, root: str, year: int = 2024, out: str | None = None) -> DataFrame:
+    """Each entity's quarterly sales of ``year`` beside what earlier reports would have led to
+    expect.  The forecast of the year after is written to the table ``out``."""
+    reports = read_table(spark, root, "period_reports")
+    sales = newest_reports(reports).select("entity", "period_start", clean_number("total_sales_usd_mln").alias("sales"))
+    # Entities none of whose quarters can be read appear, too.
+    sales = sales.unionByName(reports.select("entity").distinct(), allowMissingColumns=True)
+    sales = materialize(spark, sales, run_dir(spark, "quarterly_sales"))
+    write_parquet(forecast_sales(sales, year + 1), out or f"{run_dir(spark, 'sales_forecast')}/next_year")
+    actual = sales.select("entity", F.col("period_start").alias("quarter_start"), F.col("sales").alias("actual_usd_mln"))
+    return forecast_sales(sales, year).join(actual.where("quarter_start is not null"), ["entity", "quarter_start"], "left").select(
+        "entity", "quarter_start", "actual_usd_mln", "forecast_usd_mln"
+    )

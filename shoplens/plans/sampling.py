@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import keyed_uniform
+from shoplens.functions.columns import clock_micros, keyed_uniform
 from shoplens.operators import sampling
 from shoplens.operators.ranges import count_at_or_below
 from shoplens.operators.sequence import global_sequence
@@ -84,14 +84,6 @@ def sample_per_group_job(spark: SparkSession, root: str, k: int = 3, seed: int =
     return sample_per_group(cur, active, "product_id", k, seed)
 
 
-def _micros(c: str) -> F.Column:
-    """Microseconds since the epoch as a double (exact below 2^53), read from the clock
-    without a time zone."""
-    at = F.col(c).cast("timestamp_ntz")
-    seconds = F.datediff(F.to_date(at), F.lit("1970-01-01")) * 86400 + F.hour(at) * 3600 + F.minute(at) * 60
-    return seconds.cast("double") * 1e6 + F.extract(F.lit("SECOND"), at).cast("double") * 1e6
-
-
 def pick_eligible(orders: DataFrame, customers: DataFrame, seed: int = SEED) -> DataFrame:
     """Each order gets one customer uniformly among those joined by its order date.
 
@@ -100,8 +92,8 @@ def pick_eligible(orders: DataFrame, customers: DataFrame, seed: int = SEED) ->
     nested loop); the pick is an equi-join on a drawn number.  Orders with n = 0 drop out.
     """
     numbered = global_sequence(customers.select("customer_id", "join_date"), ["join_date", "customer_id"], out="__seq")
-    q = orders.select("order_id", _micros("order_date").alias("t"))
-    joined = customers.select("customer_id", _micros("join_date").alias("t"))
+    q = orders.select("order_id", clock_micros("order_date").alias("t"))
+    joined = customers.select("customer_id", clock_micros("join_date").alias("t"))
     n = count_at_or_below(q, "order_id", "t", joined, "t", point_key="customer_id")
     o = orders.select("order_id", "order_date").join(n, "order_id").where(F.col("count") > 0)
     pick = (F.floor(keyed_uniform(seed, "eligible", "order_id") * F.col("count")) + 1).cast("bigint")

@@ -14,7 +14,7 @@ from shoplens.functions.columns import geometric, keyed_uniform, month_start, po
 from shoplens.operators.ranges import ranks_in_ranges
 from shoplens.operators.sampling import drawn_by_weight, expand_counts, keep_share, later
 from shoplens.operators.sequence import global_sequence
-from shoplens.operators.versions import current_orders
+from shoplens.operators.versions import current_orders, distinct_lines
 from shoplens.sources.storage import materialize, run_dir
 from shoplens.sources.tables import read_table
 
@@ -73,9 +73,7 @@ def stand_in_baskets_job(spark: SparkSession, root: str, seed: int = SEED) -> Da
 def units_by_category(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """``month, category, units`` sold in ``orders`` (``order_id, month``).  Repeated lines
     count once; those of unknown products or without a positive quantity do not count."""
-    once = lines.where("quantity > 0").groupBy("order_item_id").agg(
-        F.min(F.struct("order_id", "product_id", "quantity")).alias("line")
-    ).select("line.*")
+    once = distinct_lines(lines, "order_item_id", "order_id", "product_id", "quantity").where("quantity > 0")
     sold = once.join(orders, "order_id").groupBy("month", "product_id").agg(F.sum("quantity").alias("units"))
     return sold.join(products.select("product_id", "category"), "product_id").groupBy("month", "category").agg(F.sum("units").alias("units"))
 
