@@ -67,9 +67,12 @@ class Tables:
             found.append((cells.astype(np.int64) + _EDGE) @ _CELLS ** np.arange(DIRECTIONS) + t * _CELLS**DIRECTIONS)
         return np.stack(found, 1)
 
-    def probes(self, queries: np.ndarray, near: float, norm: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def probes(
+        self, queries: np.ndarray, near: float, norm: float, sizes: np.ndarray, least: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Row and bucket of every visit.  ``near``: a neighbour's component along its query;
-        ``norm``: its length."""
+        ``norm``: its length.  Visits go on until a table's buckets held ``least`` vectors,
+        by their ``sizes``."""
         cells = np.array(list(itertools.product(range(_CELLS), repeat=DIRECTIONS)))[:, ::-1]
         length = np.linalg.norm(queries, axis=1, keepdims=True)
         spread_out = math.sqrt(max(norm * norm - near * near, 1e-12))
@@ -85,6 +88,8 @@ class Tables:
             order = np.argsort(-total, axis=1, kind="stable")
             met = np.cumsum(np.take_along_axis(total, order, 1), 1)
             visits = met - np.take_along_axis(total, order, 1) < TABLE_SUCCESS
+            held = sizes[order + t * _CELLS**DIRECTIONS]
+            visits |= np.cumsum(held, 1) - held < least
             rows, at = np.nonzero(visits)
             yield rows, order[rows, at] + t * _CELLS**DIRECTIONS
 
@@ -182,12 +187,16 @@ def nearest_neighbours(vectors: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
                 b = batch.slice(start, _ROWS_AT_ONCE)
-                for rows, buckets in tables.probes(matrix(b), near, norm):
+                # The query itself lies in one of the buckets.
+                for rows, buckets in tables.probes(matrix(b), near, norm, sizes, k + 1):
                     yield pa.RecordBatch.from_arrays([pa.array(buckets), *b.take(pa.array(rows)).columns], ["bucket", "vec_id", "vector"])
 
     columns = "bucket bigint, vec_id bigint, vector array<double>"
     index = stored(usable.mapInArrow(hashed, columns), "vector_buckets")
     # One row for each bucket: at most TABLES * 7 ** DIRECTIONS.
+    held = index.groupBy("bucket").count().toPandas()
+    sizes = np.zeros(TABLES * _CELLS**DIRECTIONS, np.int64)
+    sizes[held["bucket"]] = held["count"]
     parts = F.broadcast(index.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / _VECTORS).cast("int").alias("parts")))
     blocks = facts[2] // _QUERIES + 1
     index = index.join(parts, "bucket").select(

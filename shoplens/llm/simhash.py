@@ -10,6 +10,9 @@ If two fingerprints differ in at most 3 bits, then from some segment on, every r
 most 1 in the first 5, at most 2 in the first 7.  So two segments agree, and so do two of
 the next three.  Those 32 bits are the key under which candidates meet; pairs that break
 the chain's budgets go before their full distance is taken.  No link is missed.
+
+Of the four segments outside the key, one more must agree, as three bits cannot touch them
+all.  Keys that many unlike fingerprints share are split by it.
 """
 
 from __future__ import annotations
@@ -33,6 +36,10 @@ _SEGMENTS = 8
 #: Of the three segments after the first two, the pairs that may be the equal ones.
 _EQUAL_PAIRS = ((2, 3), (2, 4), (3, 4))
 _KEY_BITS = 40
+# Above the bits that agree stands the number of start and pair, and above that the split.
+_SPLIT_BITS = 45
+#: Fingerprints with one key from which it is split.
+CROWDED = 5_000
 # Hashes whose bits are counted at once.
 _BLOCK = 1 << 15
 
@@ -96,7 +103,8 @@ def _links_in(keys: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndar
     the links found so far; rows that already share one need no further link, so a bucket
     of near copies gives links by the number of its rows, not of its pairs.
     """
-    turn = ((keys >> _KEY_BITS) // len(_EQUAL_PAIRS) * _SEGMENT).astype(np.uint64)
+    chain = keys >> _KEY_BITS & (1 << _SPLIT_BITS - _KEY_BITS) - 1
+    turn = (chain // len(_EQUAL_PAIRS) * _SEGMENT).astype(np.uint64)
     bits = prints.view(np.uint64)
     ring = (bits >> turn) | (bits << ((np.uint64(64) - turn) & np.uint64(63)))
     label = np.arange(len(keys))
@@ -141,10 +149,28 @@ def _links_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield found(len(keys))
 
 
-def fingerprint_links(prints: DataFrame) -> DataFrame:
+def _split_keys() -> Column:
+    """``key`` four times, each with one of the segments outside it added."""
+    chain = F.shiftright("key", _KEY_BITS)
+    outside = F.array(*[F.array(*[F.lit(s) for s in range(2, _SEGMENTS) if s not in pair]) for pair in _EQUAL_PAIRS])
+    start, others = F.floor(chain / len(_EQUAL_PAIRS)), F.get(outside, (chain % len(_EQUAL_PAIRS)).cast("int"))
+
+    def with_segment(segment: Column, i: Column) -> Column:
+        bits = ((segment + start) % _SEGMENTS * _SEGMENT).cast("int")
+        value = F.call_function("shiftrightunsigned", F.col("fingerprint"), bits).bitwiseAND(F.lit((1 << _SEGMENT) - 1))
+        return F.col("key").bitwiseOR(F.shiftleft(((i + 1) * (1 << _SEGMENT) + value).cast("bigint"), _SPLIT_BITS))
+
+    return F.transform(others, with_segment)
+
+
+def fingerprint_links(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """Links ``a, b`` that connect all distinct fingerprints within ``MAX_BITS`` bits."""
+    keyed = prints.select(F.explode(_chain_keys()).alias("key"), "fingerprint")
+    # Counted before they are shuffled.  Stored, so that the planner knows how few there are.
+    large = stored(keyed.groupBy("key").count().where(F.col("count") > crowded).select("key", F.lit(True).alias("split")), "crowded_keys")
+    keys = F.when(F.col("split"), _split_keys()).otherwise(F.array("key"))
     return (
-        prints.select(F.explode(_chain_keys()).alias("key"), "fingerprint")
+        keyed.join(large, "key", "left").select(F.explode(keys).alias("key"), "fingerprint")
         .repartition("key")
         .sortWithinPartitions("key")
         .mapInArrow(_links_of_batches, "a bigint, b bigint")

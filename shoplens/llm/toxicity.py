@@ -25,8 +25,6 @@ from shoplens.llm.labels import in_fold, labelled_sample
 
 #: Labelled documents that the model learns from.
 SAMPLE_ROWS = 20_000
-#: Terms in the lexicon at most, those with the strongest evidence first.
-LEXICON_TERMS = 2_000
 #: Documents from this score on are toxic.
 THRESHOLD = 0.7
 #: One edit turns shorter terms into too many other words.
@@ -145,12 +143,13 @@ class Lexicon:
         return False
 
 
-def learn_lexicon(sample: DataFrame, terms: int = LEXICON_TERMS) -> list[str]:
+def learn_lexicon(sample: DataFrame) -> list[str]:
     """Words typical of toxic texts in ``text, label``.
 
     A word counts once for each word that it follows, so that copies of one text are no
     evidence.  It enters if its share of toxic surroundings is above one half, and so many
     of them are less likely to come by chance than one in as many words as there are.
+    Every such word is a term; their number is bounded by the sample.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))
     pairs = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.get("words", i - 1).alias("after")))
@@ -170,7 +169,7 @@ def learn_lexicon(sample: DataFrame, terms: int = LEXICON_TERMS) -> list[str]:
     found = (
         seen.where("toxic * 2 > all").withColumn("evidence", evidence)
         .where(F.col("evidence") > math.log(total["words"]))
-        .orderBy(F.desc("evidence"), "word").limit(terms)
+        .orderBy(F.desc("evidence"), "word")
     )
     return [r["word"] for r in found.select("word").collect()]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -195,14 +196,30 @@ def test_links_find_every_close_fingerprint(spark):
             prints.append(p)
     prints = dict(enumerate(dict.fromkeys(prints)))
     signed = {i: p - (1 << 64) if p >> 63 else p for i, p in prints.items()}
-    links = simhash.fingerprint_links(spark.createDataFrame([(p,) for p in signed.values()], "fingerprint bigint"))
-    assert all(((r.a ^ r.b) & (2**64 - 1)).bit_count() <= 3 for r in links.collect())
-    component = {r.node: r.component for r in connected_components(links).collect()}
     want = _groups(prints)
-    for i in prints:
-        for j in prints:
-            same = component.get(signed[i], signed[i]) == component.get(signed[j], signed[j])
-            assert same == (want[i] == want[j])
+    # With the usual limit, and with every key split that two fingerprints share.
+    for crowded in (simhash.CROWDED, 1):
+        links = simhash.fingerprint_links(spark.createDataFrame([(p,) for p in signed.values()], "fingerprint bigint"), crowded)
+        assert all(((r.a ^ r.b) & (2**64 - 1)).bit_count() <= 3 for r in links.collect())
+        component = {r.node: r.component for r in connected_components(links).collect()}
+        for i in prints:
+            for j in prints:
+                same = component.get(signed[i], signed[i]) == component.get(signed[j], signed[j])
+                assert same == (want[i] == want[j])
+
+
+def test_fingerprints_by_their_definition():
+    import xxhash
+
+    rnd = random.Random(7)
+    texts = [None, "", " \t", "One", "one TWO", "É é\x0bx\u00a0y z"] + [" ".join(rnd.choices("aBcdé", k=rnd.randint(1, 40))) for _ in range(60)]
+    for text in texts:
+        lower = "".join(c.lower() if c.isascii() else c for c in text or "")
+        words = [w for w in re.split("[\x20\x09-\x0d]+", lower) if w]
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text) % 2**64 == want
 
 
 def test_components_of_paths_and_stars(spark):

@@ -193,6 +193,14 @@ def test_approximate_search_recalls_nearly_all(spark, vector_rows):
     assert neighbours.nearest_neighbours(_vectors(spark, [(0, [0.0, 0.0], "x")])).isEmpty()
 
 
+@pytest.mark.parametrize("count", [2, 12, 21])
+def test_approximate_search_returns_all_of_few(spark, vector_rows, count):
+    rows = vector_rows[:count]
+    found = neighbours.nearest_neighbours(_vectors(spark, rows)).collect()
+    got = sorted((r.query_id, r.rank, r.vec_id) for r in found)
+    assert got == [(i, rank + 1, j) for i, best in sorted(_brute(rows, 20).items()) for rank, (_, j) in enumerate(best)]
+
+
 @pytest.fixture(scope="module")
 def large_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
