@@ -23,7 +23,9 @@ def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents less the passages that stood in an earlier one."""
-    return lines.drop_repeated_lines(docs).drop("removed_lines").withColumn("n_chars", F.length("text").cast("bigint"))
+    # A column of the name that line removal gives its count steps aside meanwhile.
+    cut = lines.drop_repeated_lines(docs.withColumnRenamed("removed_lines", "__removed_lines")).drop("removed_lines")
+    return cut.withColumnRenamed("__removed_lines", "removed_lines").withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,9 +39,14 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids in place of texts, and their number."""
-    tokens = bpe.encode_documents(docs, bpe.read_vocabulary())
-    return tokens.withColumn("n_tokens", (F.length("tokens") / 4).cast("bigint"))
+    """Token ids in place of texts, their number, and whether they decode to the text."""
+    vocabulary = bpe.read_vocabulary()
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    tokens = bpe.decode_documents(bpe.encode_documents(docs.withColumn("__text", digest), vocabulary), vocabulary)
+    return tokens.select(
+        *[c for c in tokens.columns if c not in ("__text", "decoded")],
+        (F.length("tokens") / 4).cast("bigint").alias("n_tokens"), (F.sha2("decoded", 256) == F.col("__text")).alias("decodes"),
+    )
 
 
 STAGES = [
