@@ -32,9 +32,6 @@ MISSPELT_FROM = 5
 #: From this length on, shorter terms match with one letter written as a digit or symbol.
 MASKED_FROM = 4
 
-# Words whose weight a task remembers before it starts anew.
-_REMEMBERED = 200_000
-
 #: Words to each side of a hit that tell use from quotation.
 CONTEXT_WORDS = 6
 MISSPELT_WEIGHT = 0.5
@@ -210,8 +207,6 @@ def with_abuse(docs: DataFrame, lexicon: Sequence[str], keep: str) -> DataFrame:
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher, known = Lexicon(lexicon), {}
         for b in batches:
-            if len(known) > _REMEMBERED:
-                known.clear()
             found = np.array([abuse_in(t.as_py(), matcher, known) for t in b.column("text")], np.float64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
                 [b.column(keep), pa.array(found[:, 0]), pa.array(found[:, 1])], [keep, "abuse", "density"]
