@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ _WORD = re.compile(r"[\d@$*!#]{0,3}[^\W\d_][\w@$*!#]*")
 _LETTERS = re.compile(r"[^\W\d_]+")
 _OTHERS = re.compile(r"[\W\d_]")
 # Distinct words whose hits a task remembers before it starts anew.
-_REMEMBERED = 400_000
+_REMEMBERED = 100_000
 
 
 class EditAutomaton:
@@ -202,18 +203,21 @@ def abuse_in(text: str | None, lexicon: Lexicon, known: dict[str, float]) -> tup
 
 
 def with_abuse(docs: DataFrame, lexicon: Sequence[str], keep: str) -> DataFrame:
-    """Columns ``keep`` of ``docs`` (one name) with ``abuse`` and ``density``."""
+    """Column ``keep`` of ``docs`` with ``abuse`` and ``density`` of ``text``, which is a column
+    of its own or, so that texts are sent to Python once, a field of ``keep``."""
+    inside = "text" not in docs.columns
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher, known = Lexicon(lexicon), {}
         for b in batches:
-            found = np.array([abuse_in(t.as_py(), matcher, known) for t in b.column("text")], np.float64).reshape(-1, 2)
+            texts = pc.struct_field(b.column(keep), "text") if inside else b.column("text")
+            found = np.array([abuse_in(t.as_py(), matcher, known) for t in texts], np.float64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
                 [b.column(keep), pa.array(found[:, 0]), pa.array(found[:, 1])], [keep, "abuse", "density"]
             )
 
     kind = docs.schema[keep].dataType.simpleString()
-    return docs.select(keep, "text").mapInArrow(of_batches, f"{keep} {kind}, abuse double, density double")
+    return docs.select(keep, *[] if inside else ["text"]).mapInArrow(of_batches, f"{keep} {kind}, abuse double, density double")
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 0.01, steps: int = 50) -> np.ndarray:
@@ -272,7 +276,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The score is taken beside the whole row, so that texts are neither joined nor moved.
     """
-    rows = docs.select(F.struct("*").alias("row"), "text")
+    rows = docs.select(F.struct("*").alias("row"))
     return with_abuse(rows, model.lexicon, "row").where(toxicity_score(model) < THRESHOLD).select("row.*")
 
 
