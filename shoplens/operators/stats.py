@@ -1,8 +1,7 @@
 """Profiling statistics as distributed aggregates.
 
 Each statistic is a partial-then-final aggregate (moments, counts, co-moments) or, for
-exact quantiles, :func:`exact_quantiles`: Spark's ``percentile`` (a map of distinct value
--> count per group) when a size check bounds that map, else a distributed rank method.
+exact quantiles, a look-up of ranks in running counts (:func:`exact_quantiles`).
 Results come back long-form, one row per (column, statistic) or (column pair).
 """
 
