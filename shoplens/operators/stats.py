@@ -11,7 +11,7 @@ import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import with_row
@@ -22,7 +22,8 @@ QUARTILES = (0.25, 0.5, 0.75)
 
 def box_stats(df: DataFrame, keys: Sequence[str], value: str, whisker: float = 1.5) -> DataFrame:
     """Quartiles (linear interpolation at p * (n - 1)), IQR, whiskers (the most extreme
-    values within ``whisker`` IQRs of the box) and the outlier count, per group."""
+    values within ``whisker`` IQRs of the box) and the outlier count, per group, or of the
+    whole table without ``keys``."""
     q = exact_quantiles(df, keys, value, QUARTILES).withColumnRenamed("q", "__q")
     q = q.select(
         *keys,
@@ -34,13 +35,17 @@ def box_stats(df: DataFrame, keys: Sequence[str], value: str, whisker: float = 1
     lo_fence = F.col("q1") - whisker * F.col("iqr")
     hi_fence = F.col("q3") + whisker * F.col("iqr")
     v = F.col(value)
-    fences = df.join(q.select(*keys, lo_fence.alias("__lo"), hi_fence.alias("__hi")), list(keys))
+
+    def beside(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right, list(keys)) if keys else with_row(left, right)
+
+    fences = beside(df, q.select(*keys, lo_fence.alias("__lo"), hi_fence.alias("__hi")))
     w = fences.groupBy(*keys).agg(
         F.min(F.when(v >= F.col("__lo"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("__hi"), v)).alias("upper_whisker"),
         F.count_if((v < F.col("__lo")) | (v > F.col("__hi"))).alias("outliers"),
     )
-    return q.join(w, list(keys)).select(
+    return beside(q, w).select(
         *keys, "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers"
     )
 
@@ -149,26 +154,35 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return one.select(F.inline(F.array(*rows)))
 
 
-def histogram(df: DataFrame, value: str, bins: int = 30) -> DataFrame:
-    """Equal-width bins over [min, max]; the last bin is closed; empty bins have count 0.
+def histograms(df: DataFrame, values: Sequence[str], bins: int = 30) -> DataFrame:
+    """Equal-width bins over [min, max] of every column in ``values``; the last bin is closed;
+    empty bins have count 0.
 
-    Bounds come from one aggregate (a single row joined to the data); counts are a
-    partial aggregate on the bin number; a ``bins``-row spine fills empty bins.
+    One aggregate finds the bounds of all columns and one more counts all bins, so the
+    table is read twice, however many columns there are.
     """
-    v = df.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
-    bounds = v.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / bins
-    k = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-        F.least(F.floor((F.col("x") - F.col("lo")) / width).cast("int") + 1, F.lit(bins))
+    x = df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(values)])
+    ends = [f(f"x{i}").alias(f"{name}{i}") for i in range(len(values)) for name, f in (("lo", F.min), ("hi", F.max))]
+    bounds = x.agg(*ends)
+
+    def bin_of(i: int) -> Column:
+        v, lo, hi = F.col(f"x{i}"), F.col(f"lo{i}"), F.col(f"hi{i}")
+        inner = F.least(F.floor((v - lo) / ((hi - lo) / bins)).cast("int") + 1, F.lit(bins))
+        return F.when(v.isNotNull(), F.when(hi == lo, F.lit(1)).otherwise(inner))
+
+    placed = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), bin_of(i).alias("bin")) for i, c in enumerate(values)]))
+    counts = with_row(x, bounds).select(placed).where("bin is not null").groupBy("column_name", "bin").count()
+    columns = [F.struct(F.lit(c).alias("column_name"), F.col(f"lo{i}").alias("lo"), F.col(f"hi{i}").alias("hi")) for i, c in enumerate(values)]
+    spine = bounds.select(F.inline(F.array(*columns))).where("lo is not null").select(
+        "*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
     )
-    counts = with_row(v, bounds).groupBy(k.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    spine = bounds.select(F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "lo", "hi")
-    w = F.when(F.col("hi") == F.col("lo"), F.lit(0.0)).otherwise(width)
-    return spine.join(counts, "bin", "left").select(
+    width = F.when(F.col("hi") == F.col("lo"), F.lit(0.0)).otherwise((F.col("hi") - F.col("lo")) / bins)
+    return spine.join(counts, ["column_name", "bin"], "left").select(
+        "column_name",
         "bin",
-        (F.col("lo") + (F.col("bin") - 1) * w).alias("bin_lo"),
-        (F.col("lo") + F.col("bin") * w).alias("bin_hi"),
-        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+        (F.col("lo") + (F.col("bin") - 1) * width).alias("bin_lo"),
+        (F.col("lo") + F.col("bin") * width).alias("bin_hi"),
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
     )
 
 
@@ -176,28 +190,29 @@ def density_curve(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid of ``points`` from min to max.
 
     Bandwidth ``s * n^(-1/5)`` (s the sample deviation).  Values are first reduced to
-    distinct values with multiplicities; each contributes to every grid point and the
-    contributions are summed per point with a partial aggregate.  No rows when n < 2 or
-    s = 0.
+    distinct values with multiplicities.  One aggregate then keeps a sum for every grid
+    point, so a task sends on one row, whatever the number of values.  No rows when n < 2
+    or s = 0.
     """
     v = df.select(F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
     st = v.agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("x").alias("s"), F.min("x").alias("lo"), F.max("x").alias("hi")
     ).where((F.col("n") >= 2) & (F.col("s") > 0))
     st = st.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+    st = st.withColumn("step", (F.col("hi") - F.col("lo")) / (points - 1))
     distinct = v.groupBy("x").agg(F.count(F.lit(1)).alias("m"))
-    step = (F.col("hi") - F.col("lo")) / (points - 1)
-    grid = with_row(distinct, st).select(
-        "x", "m", "n", "h", "lo", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"), step.alias("step")
-    )
-    gx = F.when(F.col("point") == points, F.col("lo") + (points - 1) * F.col("step")).otherwise(
-        F.col("lo") + (F.col("point") - 1) * F.col("step")
+
+    def height(i: int) -> Column:
+        z = (F.col("lo") + i * F.col("step") - F.col("x")) / F.col("h")
+        return F.sum(F.col("m") * F.exp(-0.5 * z * z))
+
+    sums = with_row(distinct, st).agg(F.array(*[height(i) for i in range(points)]).alias("heights"))
+    curve = with_row(st, sums).select("lo", "step", "n", "h", F.posexplode("heights").alias("i", "height"))
+    return curve.select(
+        (F.col("i") + 1).alias("point"),
+        (F.col("lo") + F.col("i") * F.col("step")).alias("x"),
+        (F.col("height") / math.sqrt(2 * math.pi) / (F.col("n") * F.col("h"))).alias("density"),
     )
-    z = (gx - F.col("x")) / F.col("h")
-    contrib = F.col("m") * F.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
-    return grid.groupBy("point").agg(
-        F.first(gx).alias("x"), (F.sum(contrib) / F.first(F.col("n") * F.col("h"))).alias("density")
-    ).select(F.col("point").cast("int").alias("point"), "x", "density")
 
 
 def _quantiles_by_rank(values: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:

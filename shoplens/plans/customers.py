@@ -13,7 +13,7 @@ from shoplens.operators.stats import box_stats
 from shoplens.operators.topk import top_k
 from shoplens.operators.versions import current_orders
 from shoplens.plans.lines import top_products_job
-from shoplens.plans.orders import CURRENT_ORDERS_CTE, lifetime_value, repeat_rate
+from shoplens.plans.orders import CURRENT_ORDERS_CTE, buyer_types, lifetime_value
 from shoplens.plans.products import low_stock_job
 from shoplens.sources.storage import materialize, run_dir, write_parquet
 from shoplens.sources.tables import read_table
@@ -215,18 +215,18 @@ def marketing_report(spark: SparkSession, root: str, out: str | None = None) ->
     statistics, repeat and one-time shares, top ten products and low stock written as
     side tables."""
     out = out or run_dir(spark, "marketing_report")
-    raw = read_table(spark, root, "shop_orders")
     # Current orders feed five outputs: store them once instead of re-resolving versions.
-    cur = materialize(spark, current_orders(raw), f"{out}/current_orders")
-    joined = attach_customer(cur.select("order_id", "customer_id", "total"), read_table(spark, root, "shoppers"), ["channel"])
+    cur = current_orders(read_table(spark, root, "shop_orders")).select("customer_id", "order_date", "total")
+    cur = materialize(spark, cur, f"{out}/current_orders")
+    joined = attach_customer(cur.select("customer_id", "total"), read_table(spark, root, "shoppers"), ["channel"])
     result = channel_performance(joined)
     trend = cur.groupBy(month_start("order_date").alias("month")).agg(
         F.sum("total").alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
     write_parquet(trend, f"{out}/monthly_trend")
     ltv = materialize(spark, lifetime_value(cur), f"{out}/lifetime_value")
-    write_parquet(box_stats(ltv.withColumn("all", F.lit("all")), ["all"], "lifetime_value"), f"{out}/lifetime_value_box")
-    write_parquet(repeat_rate(raw.select("customer_id", "order_id")), f"{out}/repeat_rate")
+    write_parquet(box_stats(ltv, [], "lifetime_value"), f"{out}/lifetime_value_box")
+    write_parquet(buyer_types(ltv), f"{out}/repeat_rate")
     write_parquet(top_products_job(spark, root), f"{out}/top_products")
     write_parquet(low_stock_job(spark, root), f"{out}/low_stock")
     write_parquet(result, f"{out}/channels")

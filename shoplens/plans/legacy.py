@@ -234,7 +234,7 @@ CORRELATION_MATRIX_SQL = " UNION ALL ".join(
 
 
 def histogram_job(spark: SparkSession, root: str, bins: int = 30) -> DataFrame:
-    return stats.histogram(read_table(spark, root, "packed_orders"), "total_amount", bins)
+    return stats.histograms(read_table(spark, root, "packed_orders"), ["total_amount"], bins).drop("column_name")
 
 
 HISTOGRAM_SQL = """

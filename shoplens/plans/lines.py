@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import category_key, month_start, strip_ws, with_row
 from shoplens.operators.topk import top_k, top_k_per_group
 from shoplens.operators.versions import current_orders, distinct_lines, distinct_rows
-from shoplens.sources.storage import run_dir, write_parquet
+from shoplens.sources.storage import materialize, run_dir, write_parquet
 from shoplens.sources.tables import read_table
 
 LINES_CTE = "ln AS (SELECT DISTINCT * FROM order_lines)"
@@ -410,28 +410,26 @@ CANONICAL_LINES = (
 )
 
 
-def canonical_lines(lines: DataFrame, order_ids: DataFrame, product_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Canonical order lines and the quarantined ones.
-
-    Kept lines resolve both keys; ``line_no`` numbers an order's kept lines by
-    ``order_item_id``; money becomes decimal(18,2) and the discount a rate decimal(9,4).
-    Returns (kept, quarantined with a ``reason``).
-    """
+def checked_lines(lines: DataFrame, order_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
+    """``lines`` with the ``reason`` for which a line's keys do not resolve, null if they do."""
     known_o = order_ids.select("order_id").distinct().withColumn("__o", F.lit(True))
     known_p = product_ids.select("product_id").distinct().withColumn("__p", F.lit(True))
     tagged = lines.join(known_o, "order_id", "left").join(known_p, "product_id", "left")
-    ok = F.col("__o").isNotNull() & F.col("__p").isNotNull()
     reason = F.concat_ws(
         ",",
         F.when(F.col("__o").isNull(), F.lit("unknown order")),
         F.when(F.col("__p").isNull(), F.lit("unknown product")),
     )
-    quarantined = tagged.where(~ok).withColumn("reason", reason).drop("__o", "__p")
-    kept = tagged.where(ok)
+    return tagged.withColumn("reason", F.nullif(reason, F.lit(""))).drop("__o", "__p")
+
+
+def canonical_lines(kept: DataFrame) -> DataFrame:
+    """Order lines in canonical types: ``line_no`` numbers an order's lines by
+    ``order_item_id``, money is decimal(18,2) and the discount a rate decimal(9,4)."""
     gross = F.col("unit_price") * F.col("quantity")
     rate = F.when(F.col("discount").isNull(), F.lit(0.0)).when(gross != 0, F.round(F.col("discount") / gross, 4))
     w = Window.partitionBy("order_id").orderBy("order_item_id")
-    canon = kept.select(
+    return kept.select(
         "order_id",
         F.row_number().over(w).cast("int").alias("line_no"),
         "order_item_id",
@@ -440,7 +438,6 @@ def canonical_lines(lines: DataFrame, order_ids: DataFrame, product_ids: DataFra
         F.col("unit_price").cast("decimal(18,2)").alias("unit_price"),
         rate.cast("decimal(9,4)").alias("discount_rate"),
     )
-    return canon, quarantined
 
 
 def canonical_customers(shoppers: DataFrame) -> DataFrame:
@@ -492,9 +489,10 @@ def canonical_star_load(spark: SparkSession, root: str, out: str | None = None)
     write_parquet(canonical_customers(shoppers), f"{out}/customers")
     write_parquet(canonical_products(products), f"{out}/products")
     write_parquet(canonical_orders(current_orders(orders)), f"{out}/orders")
-    kept, quarantined = canonical_lines(lines, orders, products)
-    write_parquet(quarantined, f"{out}/quarantine_order_lines")
-    write_parquet(kept, f"{out}/order_lines")
+    # Both outputs come from one stored check, so that lines are joined once.
+    checked = materialize(spark, checked_lines(lines, orders, products), f"{out}/checked_order_lines")
+    write_parquet(checked.where("reason is not null"), f"{out}/quarantine_order_lines")
+    write_parquet(canonical_lines(checked.where("reason is null")), f"{out}/order_lines")
     return spark.read.parquet(f"{out}/order_lines")
 
 

@@ -264,17 +264,22 @@ FROM cur WHERE customer_id IS NOT NULL GROUP BY 1
 
 
 def repeat_rate(orders: DataFrame) -> DataFrame:
-    """Share of buyers with more than one distinct order ('repeat') and exactly one
-    ('one-time'), in percent of all buyers.  Both rows are always present."""
+    """:func:`buyer_types` of the customers in ``orders``, whose rows may repeat an order."""
     per_buyer = (
         orders.where(F.col("customer_id").isNotNull())
         .select("customer_id", "order_id")
         .distinct()
         .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("orders"))
     )
-    counts = per_buyer.agg(
-        F.count_if(F.col("n") > 1).alias("repeat"), F.count_if(F.col("n") == 1).alias("one_time")
+    return buyer_types(per_buyer)
+
+
+def buyer_types(buyers: DataFrame) -> DataFrame:
+    """Share of ``buyers`` with more than one of their ``orders`` ('repeat') and exactly one
+    ('one-time'), in percent of all buyers.  Both rows are always present."""
+    counts = buyers.agg(
+        F.count_if(F.col("orders") > 1).alias("repeat"), F.count_if(F.col("orders") == 1).alias("one_time")
     )
     rows = counts.select(
         F.explode(

@@ -47,11 +47,7 @@ def table_profile_report(spark: SparkSession, root: str, out: str | None = None,
     num, txt = numeric_columns(df), text_columns(df)
     write_parquet(stats.describe_table(df, num, txt), f"{out}/describe")
     write_parquet(stats.correlation_matrix(df, num), f"{out}/correlation")
-    hist = None
-    for c in num:
-        h = stats.histogram(df, c, bins).select(F.lit(c).alias("column_name"), "*")
-        hist = h if hist is None else hist.unionByName(h)
-    write_parquet(hist, f"{out}/histograms")
+    write_parquet(stats.histograms(df, num, bins), f"{out}/histograms")
     profile = null_profile(df)
     write_parquet(profile, f"{out}/null_profile")
     return spark.read.parquet(f"{out}/null_profile")

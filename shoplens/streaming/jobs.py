@@ -98,13 +98,15 @@ def read_daily_revenue(spark: SparkSession, daily_table: str) -> DataFrame:
 
 # --- first-purchase cohorts --------------------------------------------------------------
 
-CUSTOMER_BUCKETS = 16
-
-
 def first_purchase_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                          max_files: int | None = None, once: bool = False) -> StreamingQuery:
-    """Keep each customer's earliest order date in a table keyed by customer (bucketed by
-    customer id); a late, earlier order moves the customer to the earlier cohort."""
+                          max_files: int | None = None, once: bool = False, buckets: int = 16) -> StreamingQuery:
+    """Keep each customer's earliest order date in a table keyed by customer; a late, earlier
+    order moves the customer to the earlier cohort.
+
+    Customers lie in ``buckets`` by their id, and a micro-batch rewrites those that it
+    touches: take many more than a batch has customers, and the same number for the life
+    of the table.
+    """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         firsts = (
@@ -113,7 +115,7 @@ def first_purchase_stream(spark: SparkSession, source: str, table: str, checkpoi
             .agg(F.min("order_date").alias("first_order"))
         )
         merge_keyed(spark, table, firsts, ["customer_id"], [F.col("first_order").asc()], "bucket",
-                    F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)))
+                    F.pmod(F.xxhash64("customer_id"), F.lit(buckets)))
 
     return _run(read_stream(spark, source, "shop_orders", max_files), upsert, checkpoint, once)
 

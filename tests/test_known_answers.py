@@ -3,6 +3,7 @@ The rows are made up for the tests; they include nulls, blanks and malformed tex
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 import math
 import random
@@ -10,6 +11,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import duck
 from shoplens.functions.columns import clean_number, quarter_start
 from shoplens.operators import stats
 from shoplens.operators.allocation import apportion, disaggregate_quarters, estimate_customers, match_rule
@@ -232,3 +234,48 @@ def test_exact_quantiles_match_brute_force(spark):
     whole = stats.exact_quantiles(df, [], "v", probs).collect()[0]
     every = [v for vs in groups.values() for v in vs]
     assert whole["n"] == len(every) and whole["q"] == pytest.approx([_brute_quantile(every, p) for p in probs])
+
+
+def test_backcast_truncates_at_every_step(spark):
+    monthly = spark.createDataFrame(
+        [("s", D(2019, 5, 1), 9), ("s", D(2023, 1, 1), 60), ("s", D(2023, 2, 1), None), ("s", D(2023, 3, 1), 40), ("t", D(2023, 1, 1), 5)],
+        "entity string, month date, est_customers bigint",
+    )
+    rates = spark.createDataFrame([("s", 2022, 0.5), ("s", 2021, 0.0), ("t", 2022, 0.1)], "entity string, year int, rate double")
+    out = reports.backcast_cohorts(monthly, rates).orderBy("entity", "year")
+    # 100 / 0.7 is 142.86, and 142 / 0.5 is 284; nothing is known before a rate of zero.
+    assert rows(out, "entity", "year", "customers") == [
+        ("s", 2019, None), ("s", 2020, None), ("s", 2021, 284), ("s", 2022, 142), ("s", 2023, 100), ("t", 2023, 5)
+    ]
+
+
+def test_histograms_of_several_columns(spark):
+    values = [(0.0, 5, None), (1.0, 5, None), (9.9, 5, None), (10.0, None, None), (None, 5, None)]
+    df = spark.createDataFrame(values, "a double, b int, c double")
+    got = {}
+    for r in stats.histograms(df, ["a", "b", "c"], bins=4).orderBy("bin").collect():
+        got.setdefault(r.column_name, []).append((r.bin_lo, r.bin_hi, r["count"]))
+    assert got == {
+        "a": [(0.0, 2.5, 2), (2.5, 5.0, 0), (5.0, 7.5, 0), (7.5, 10.0, 2)],
+        "b": [(5.0, 5.0, 4), (5.0, 5.0, 0), (5.0, 5.0, 0), (5.0, 5.0, 0)],
+    }
+
+
+def test_box_of_a_whole_table(spark):
+    df = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 4, 100)], "v double")
+    (box,) = stats.box_stats(df, [], "v").collect()
+    assert box.asDict() == {"n": 5, "q1": 2.0, "median": 3.0, "q3": 4.0, "iqr": 2.0, "lower_whisker": 1.0, "upper_whisker": 4.0, "outliers": 1}
+
+
+def test_approximate_figures_keep_their_bounds(spark, tables_dir):
+    totals = sorted(r.total for r in orders.load_current_orders(spark, tables_dir).select("total").collect())
+    for p, value in orders.approx_order_value_quantiles_job(spark, tables_dir).collect():
+        first, last = bisect.bisect_left(totals, value) + 1, bisect.bisect_right(totals, value)
+        assert first <= last
+        assert first - 0.01 * len(totals) <= p * len(totals) <= last + 0.01 * len(totals)
+    exact = {m: n for m, n in duck(tables_dir).execute(
+        "SELECT date_trunc('month', order_date)::DATE, count(DISTINCT customer_id) FROM shop_orders WHERE customer_id IS NOT NULL GROUP BY 1"
+    ).fetchall()}
+    estimated = {r.month: r.customers_est for r in orders.approx_monthly_customers_job(spark, tables_dir).collect()}
+    assert estimated.keys() == exact.keys()
+    assert all(abs(estimated[m] - n) <= 0.1 * n for m, n in exact.items())
