@@ -215,8 +215,6 @@ def with_abuse(docs: DataFrame, lexicon: Sequence[str], keep: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [b.column(keep), pa.array(found[:, 0]), pa.array(found[:, 1])], [keep, "abuse", "density"]
             )
-        # The worker lives on: what the texts took is free for the executor's next stage.
-        pa.default_memory_pool().release_unused()
 
     kind = docs.schema[keep].dataType.simpleString()
     return docs.select(keep, *[] if inside else ["text"]).mapInArrow(of_batches, f"{keep} {kind}, abuse double, density double")
