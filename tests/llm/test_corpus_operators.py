@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import itertools
 import random
 import re
 from collections import Counter, defaultdict
@@ -90,6 +92,26 @@ def test_slots_are_even_and_stable():
         sharding.lookup_table(shards, 5000)
 
 
+def test_slots_by_written_out_preferences(spark):
+    shards, size = ["b", "a", "d", "c"], 31
+    wishes = {}
+    for name in shards:
+        digest = hashlib.blake2b(name.encode(), digest_size=16).digest()
+        start, step = (int.from_bytes(half, "little") for half in (digest[:8], digest[8:]))
+        wishes[name] = [(start + k * (step % (size - 1) + 1)) % size for k in range(size)]
+        assert sorted(wishes[name]) == list(range(size))
+    owner = {}
+    for name in itertools.cycle(sorted(shards)):
+        if len(owner) == size:
+            break
+        owner[next(slot for slot in wishes[name] if slot not in owner)] = name
+    assert [shards[i] for i in sharding.lookup_table(shards, size)] == [owner[slot] for slot in range(size)]
+    docs = spark.range(500).selectExpr("id as doc_id", "'same' as text")
+    placed = sharding.place(docs, shards, size).collect()
+    assert len(placed) == 500 and {r.slot for r in placed} == set(owner)
+    assert all(owner[r.slot] == r.shard for r in placed)
+
+
 def test_every_row_has_a_shard(odd_docs, no_docs):
     out = sharding.place(odd_docs, ["x", "y", "z"], 101).collect()
     assert len(out) == odd_docs.count() and {r.shard for r in out} <= {"x", "y", "z"}

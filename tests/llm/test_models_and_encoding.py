@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -117,6 +118,20 @@ def test_formatting_is_reversible_and_masks_what_is_learned(spark):
     assert chat.conversation_digests(spark.createDataFrame([], TURN)).isEmpty()
 
 
+def test_digests_are_those_of_the_source(spark):
+    # Made up: a conversation much longer than any other.
+    long = [(3, i, ("user", "assistant")[i % 2], f"turn <{i}> [ok]") for i in range(600)]
+    turns = TURNS[:4] + TURNS[5:6] + long
+    rows = {r.conv_id: r for r in chat.conversation_digests(spark.createDataFrame(turns, TURN)).collect()}
+    assert set(rows) == {1, 2, 3}
+    for key, row in rows.items():
+        said = [t[2:] for t in turns if t[0] == key]
+        learned = "".join(text for role, text in said if role == "assistant")
+        assert (row.n_turns, row.loss_chars) == (len(said), len(learned))
+        assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in said).encode()).hexdigest()
+        assert row.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
+
+
 def test_templates_that_rewrite_history_are_flagged(spark):
     def only_last(turns):
         return "".join(f"({r}:{t if i == len(turns) - 1 else '...'})" for i, (r, t) in enumerate(turns))
