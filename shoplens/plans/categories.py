@@ -289,7 +289,7 @@ def match_categories(nr: DataFrame, products: DataFrame) -> DataFrame:
     total = active.agg(F.count(F.lit(1)).alias("all_active"))
     terms = nr.select("entity", "period_start", F.explode(F.array_distinct(F.transform(split_list("top_categories"), F.lower))).alias("term"))
     distinct_terms = terms.select("term").distinct()
-    term_cat = distinct_terms.join(F.broadcast(per_cat.select("cat")), F.col("cat").contains(F.col("term")))
+    term_cat = distinct_terms.join(per_cat.select("cat"), F.col("cat").contains(F.col("term")))
     matched = terms.join(term_cat, "term").select("entity", "period_start", "cat").distinct().join(per_cat, "cat")
     counts = matched.groupBy("entity", "period_start").agg(F.sum("n").alias("m"))
     j = with_row(nr.select("entity", "period_start").join(counts, ["entity", "period_start"], "left"), total)

@@ -48,7 +48,7 @@ def inject_duplicates(shoppers: DataFrame, n: int = 500, rekey: bool = False, se
     if n <= 0 or population == 0:
         return base
     draws = shoppers.sparkSession.range(1, n + 1).select(F.col("id").alias("__draw"))
-    added = sampling.draw_with_replacement(numbered, "__seq", population, F.broadcast(draws), "__draw", seed, "duplicate")
+    added = sampling.draw_with_replacement(numbered, "__seq", population, draws, "__draw", seed, "duplicate")
     if rekey:
         added = added.withColumn("customer_id", F.concat(F.lit("D"), F.substring("customer_id", 2, 1 << 30)))
     return base.unionByName(added.select(*cols).withColumn("is_added", F.lit(True)))
