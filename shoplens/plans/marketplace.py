@@ -222,12 +222,16 @@ def titles_containing(searches: DataFrame, key: str, listings: DataFrame) -> Dat
         return listings.limit(0).join(low.select(key).limit(0))
     title = F.lower("title")
     held = listings.where("title is not null").withColumn("piece", F.explode(F.concat(*[_pieces(title, n) for n in sizes])))
-    counts = held.join(wanted.select("piece").distinct(), "piece").groupBy("piece").agg(F.count(F.lit(1)).alias("titles"))
+    # Cut up, titles take far more room than the planner expects.  On the left of a semi join,
+    # or in a merge join, they are never broadcast.
+    counts = held.join(wanted.select("piece").distinct(), "piece", "left_semi").groupBy("piece").agg(F.count(F.lit(1)).alias("titles"))
     # A piece that no title has is the rarest, and its search finds nothing.
     rarest = wanted.join(counts, "piece", "left").groupBy(key).agg(
         F.min(F.struct(F.coalesce("titles", F.lit(0)).alias("titles"), "piece")).alias("rarest"), F.first("words").alias("words")
     )
-    found = held.join(rarest.select(key, "words", F.col("rarest.piece").alias("piece")), "piece")
+    spark = listings.sparkSession
+    rarest = materialize(spark, rarest.select(key, "words", F.col("rarest.piece").alias("piece")), run_dir(spark, "rarest_pieces"))
+    found = held.join(rarest.select("piece").distinct(), "piece", "left_semi").join(rarest.hint("merge"), "piece")
     # The title stands beside each word, as the planner overlooks columns that only a lambda names.
     pairs = F.arrays_zip(F.col("words").alias("word"), F.array_repeat(title, F.size("words")).alias("title"))
     return found.where(F.forall(pairs, lambda pair: F.contains(pair["title"], pair["word"]))).drop("piece", "words")
@@ -242,9 +246,13 @@ def catalog_market_check(products: DataFrame, items: DataFrame) -> DataFrame:
     """
     spark = items.sparkSession
     listings = materialize(spark, latest_listing(items), run_dir(spark, "current_listings"))
-    words = F.filter(F.split("name", r"\s+"), lambda w: (w != "") & ~w.rlike("[0-9]"))
-    found = titles_containing(products.select("product_id", words.alias("words")), "product_id", listings.select("title", "price", "currency", "sold"))
-    return price_statistics(found, "product_id").join(products.select("product_id", F.col("price")), "product_id").select(
+    words = F.filter(F.split(F.lower("name"), r"\s+"), lambda w: (w != "") & ~w.rlike("[0-9]"))
+    # Products whose names differ in numbers only share their items, which are looked for once.
+    named = products.where("product_id is not null").select("product_id", "price", F.array_sort(F.array_distinct(words)).alias("words"))
+    named = named.withColumn("named", F.array_join("words", " "))
+    found = titles_containing(named.select("named", "words").distinct(), "named", listings.select("title", "price", "currency", "sold"))
+    found = materialize(spark, found.drop("title"), run_dir(spark, "named_listings"))
+    return price_statistics(found, "named").join(named.select("named", "product_id", "price"), "named").select(
         "product_id", "currency", "price", "items", "sold_items", "median_price"
     )
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import random
+import re
 
 from shoplens.plans import marketplace
 from shoplens.sources.storage import run_dir
@@ -26,6 +28,34 @@ def test_searches_find_what_a_scan_finds(spark):
     assert marketplace.titles_containing(asked.limit(0), "search", listings).isEmpty()
 
 
+def test_titles_in_pieces_are_not_broadcast(spark):
+    listings = [(i, f"lamp {i} cable") for i in range(50)]
+    listings = spark.createDataFrame(listings, "item int, title string")
+    asked = spark.createDataFrame([(1, ["lamp"]), (2, ["cable"])], "search int, words array<string>")
+    found = marketplace.titles_containing(asked, "search", listings)
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(re.match(r"[\s:+\-]*", line).group()) for line in plan]
+    for i, line in enumerate(plan):
+        if "BroadcastExchange" in line:
+            below = itertools.takewhile(lambda k: depth[k] > depth[i], range(i + 1, len(plan)))
+            assert not any("Generate" in plan[k] for k in below)
+    assert found.count() == 100
+
+
+def test_products_that_differ_in_numbers_share_their_items(spark):
+    products = [(1, "Red Lamp 1", 5.0), (2, "lamp red 2", 7.0), (3, "Red", 1.0), (4, "44", 2.0)]
+    products = spark.createDataFrame(products, "product_id long, name string, price double")
+    day = dt.datetime(2024, 1, 1)
+    items = [(1, i + 1, day, f"i{i}", title, 10.0 * i, "EUR", True) for i, title in enumerate(["a red lamp", "Red LAMPS", "red"])]
+    items = spark.createDataFrame(
+        items, "response_id long, position int, fetched_at timestamp_ntz, item_id string, title string, price double, currency string, sold boolean"
+    )
+    found = marketplace.catalog_market_check(products, items)
+    assert {tuple(r) for r in found.collect()} == {
+        (1, "EUR", 5.0, 2, 2, 5.0), (2, "EUR", 7.0, 2, 2, 5.0), (3, "EUR", 1.0, 3, 3, 10.0)
+    }
+
+
 def test_index_gives_the_same_as_a_scan(spark, tables_dir):
     items = marketplace.listed_items(read_table(spark, tables_dir, "listing_responses"))
     folder = run_dir(spark, "test_search_index")
