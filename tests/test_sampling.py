@@ -126,3 +126,9 @@ def test_expand_counts_splits_large_counts(spark):
     out = ops.expand_counts(df, "n", chunk=4).toPandas()
     assert sorted(out[out.k == "a"]["seq"]) == list(range(1, 26))
     assert sorted(out[out.k == "c"]["seq"]) == [1, 2, 3] and not (out.k == "b").any()
+
+
+def test_few_large_counts_are_expanded_by_many_tasks(spark):
+    rows = ops.expand_counts(spark.createDataFrame([("a", 100_000), ("b", 3)], "key string, n long"), "n")
+    sizes = rows.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.sum() == 100_003 and sizes.max() <= 50_000
