@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens.operators.versions import newest_per_key
 
@@ -70,7 +71,7 @@ def _current_paths(spark: SparkSession, root: str, part: str) -> dict[str | None
     return latest
 
 
-def read_keyed(spark: SparkSession, root: str, part: str, schema: str | None = None) -> DataFrame | None:
+def read_keyed(spark: SparkSession, root: str, part: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The current rows of the table, or None when nothing was merged yet."""
     paths = _current_paths(spark, root, part)
     if not paths:

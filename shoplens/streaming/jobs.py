@@ -73,7 +73,7 @@ def daily_revenue_stream(spark: SparkSession, source: str, lines_table: str, dai
                     "line_month", F.date_format("created_at", "yyyy-MM"))
         touched = [r[0] for r in batch.select(F.to_date("created_at").alias("d")).distinct().collect()]
         months = sorted({d.strftime("%Y-%m") for d in touched if d is not None})
-        stored = read_keyed(spark, lines_table, "line_month").where(F.col("line_month").isin(months))
+        stored = read_keyed(spark, lines_table, "line_month", lines.schema).where(F.col("line_month").isin(months))
         daily = (
             stored.where(F.to_date("created_at").isin(touched))
             .groupBy(F.to_date("created_at").alias("day"))
@@ -85,9 +85,12 @@ def daily_revenue_stream(spark: SparkSession, source: str, lines_table: str, dai
             )
             # Batch ids start anew with a new checkpoint; the table's own versions only grow.
             .withColumn("version", F.lit(next_version(spark, daily_table)).cast("bigint"))
+            # A merge reads its batch several times; a row for each day is little to keep.
+            .persist()
         )
         merge_keyed(spark, daily_table, daily, ["day"], [F.col("version").desc()], "day_month",
                     F.date_format("day", "yyyy-MM"))
+        daily.unpersist()
 
     return _run(read_stream(spark, source, "order_lines", max_files), upsert, checkpoint, once)
 

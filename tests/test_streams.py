@@ -54,6 +54,24 @@ def test_late_lines_count_in_their_own_day_once(spark, tmp_path):
     assert days(first + late) == [("2024-01-01", 2, 4, 20.0, 1.0), ("2024-02-01", 1, 2, 10.0, 0.0)]
 
 
+def test_days_are_summed_once_for_each_batch(spark, tmp_path, monkeypatch):
+    merge, kept = jobs.merge_keyed, []
+
+    def noted(session, table, batch, *args):
+        kept.append((table, batch.storageLevel.useMemory))
+        return merge(session, table, batch, *args)
+
+    monkeypatch.setattr(jobs, "merge_keyed", noted)
+    source, lines, daily, progress = (str(tmp_path / name) for name in ("in", "lines", "daily", "progress"))
+    day = dt.datetime(2024, 1, 1)
+    values = {"order_item_id": 1, "quantity": 2, "unit_price": 3.0, "created_at": day, "last_updated": day}
+    schema = schema_of("order_lines")
+    spark.createDataFrame([tuple(values.get(c) for c in schema.names)], schema).write.parquet(source)
+    jobs.daily_revenue_stream(spark, source, lines, daily, progress)
+    assert (daily, True) in kept
+    assert [tuple(r)[1:] for r in jobs.read_daily_revenue(spark, daily).collect()] == [(1, 2, 6.0, 0.0)]
+
+
 def test_responses_landed_twice_are_stored_once(spark, tmp_path):
     def response(key, *items):
         found = [(i, f"title {i}", 1.0, "EUR", True, None, None, None) for i in items]
