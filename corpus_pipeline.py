@@ -42,7 +42,9 @@ def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids in place of texts, their number, and whether they decode to the text."""
     vocabulary = bpe.read_vocabulary()
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    tokens = bpe.decode_documents(bpe.encode_documents(docs.withColumn("__text", digest), vocabulary), vocabulary)
+    # Stored in between, as a task would otherwise hold a Python worker for each of the two at once.
+    ids = stored(bpe.encode_documents(docs.withColumn("__text", digest), vocabulary), "corpus_ids")
+    tokens = bpe.decode_documents(ids, vocabulary)
     return tokens.select(
         *[c for c in tokens.columns if c not in ("__text", "decoded")],
         (F.length("tokens") / 4).cast("bigint").alias("n_tokens"), (F.sha2("decoded", 256) == F.col("__text")).alias("decodes"),

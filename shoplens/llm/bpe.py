@@ -37,6 +37,8 @@ _REMEMBERED = 250_000
 _AT_ONCE = 100_000
 # Longer words are merged one by one, in an order of their pairs.
 _SHORT = 64
+# Rows whose results a worker holds before it hands them on.
+_ROWS = 1_000
 
 
 class BytePairEncoder:
@@ -201,7 +203,7 @@ def _mapped(df: DataFrame, column: str, result: str, vocabulary: bytes, method)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_values = method(encoder(vocabulary))
-        for b in batches:
+        for b in chain.from_iterable((b.slice(i, _ROWS) for i in range(0, b.num_rows, _ROWS)) for b in batches):
             made = pa.array(of_values(x.as_py() for x in b.column("__value")), pa.binary(), size=b.num_rows)
             yield pa.RecordBatch.from_arrays([b.column("__row"), made], ["__row", result])
 

@@ -29,3 +29,9 @@ def test_stages_take_empty_tables_and_extra_columns(spark, small_dir):
         assert stage_docs.isEmpty() == start.isEmpty()
         assert corpus_pipeline.encoded(spark, stage_docs, small_dir).where("not decodes").isEmpty()
     assert {r.removed_lines for r in stage_docs.select("removed_lines").distinct().collect()} == {"own"}
+
+
+def test_encoding_holds_one_python_worker_a_task(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").limit(20)
+    plan = corpus_pipeline.encoded(spark, docs, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
