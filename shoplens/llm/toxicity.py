Toxicity: weigh only words that resemble a term

Symptom: scoring documents for toxicity took 672 CPU seconds per GB, 603 of the task seconds in Python.
Evidence: one task of 16,025 documents met 510,509 distinct words but weighed 1.56 million, because the store of weighed words filled up and was emptied again and again; each weighing cut a word into about ten pieces to compare them with the terms.
Fix: two set look-ups per distinct word now rule out nearly all words that resemble no term; only the others are weighed and remembered. Scores are unchanged.
Effect: at 0.6 GB of input CPU 571 -> 382 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 85 -> 85 MB; at 6 GB of input CPU 4172 -> 1656 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 12.17 -> 12.17 GB, longest task 86 -> 35 s, peak JVM execution memory of a task 86 -> 86 MB; with hot keys, at 0.6 GB of input CPU 255 -> 227 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -44,7 +44,7 @@ REPORTING = frozenset("said says wrote writes called quote quoted quotes dijo es
 _WORD = re.compile(r"[\d@$*!#]{0,3}[^\W\d_][\w@$*!#]*")
 _LETTERS = re.compile(r"[^\W\d_]+")
 _OTHERS = re.compile(r"[\W\d_]")
-# Distinct words whose hits a task remembers before it starts anew.
+# Distinct suspect words whose weights a task remembers before it starts anew.
 _REMEMBERED = 100_000
 
 
@@ -96,10 +96,13 @@ class Lexicon:
     trie: dict = field(default_factory=dict)
     halves: set[tuple[bool, str]] = field(default_factory=set)
     masked: set[str] = field(default_factory=set)
+    starts: set[str] = field(default_factory=set)
+    ends: set[str] = field(default_factory=set)
 
     def __post_init__(self):
         self.exact = frozenset(self.terms)
         for term in self.terms:
+            self.starts.add(term[: (len(term) - 1) // 2])
             if len(term) < MISSPELT_FROM:
                 if len(term) >= MASKED_FROM:
                     self.masked |= {f"{term[:i]}*{term[i + 1 :]}" for i in range(len(term))}
@@ -111,8 +114,25 @@ class Lexicon:
             # One edit leaves the first or the last half of a term as it is, or swaps letters between them.
             half = len(term) // 2
             self.halves |= {(True, term[:half]), (False, term[half:]), (True, term[: half - 1] + term[half])}
+            # What is left of that at the start or the end of a word, for each length that one edit gives.
+            for length in range(len(term) - 1, len(term) + 2):
+                start = (length - 1) // 2
+                self.starts |= {term[:start], (term[: half - 1] + term[half])[:start]}
+                self.ends.add(term[-(length // 2) :])
         self.lengths = sorted({(first, len(part)) for first, part in self.halves})
 
+    def suspects(self, words: Iterable[str]) -> list[str]:
+        """``words`` less most of those that weigh nothing.
+
+        Two look-ups for each word: what stands before its middle must begin a term, or what
+        stands after it must end one.
+        """
+        starts, ends = self.starts, self.ends
+        return [
+            w for w in words
+            if w[: (len(w) - 1) // 2] in starts or w[(len(w) + 1) // 2 :] in ends or not w.isalpha()
+        ]
+
     def weight(self, word: str) -> float:
         """1 for a term, less for a misspelt one, 0 for any other word.
 
@@ -188,16 +208,17 @@ def abuse_in(text: str | None, lexicon: Lexicon, known: dict[str, float]) -> tup
     """The weight of all hits in ``text``, as a sum and for every thousand words, in logs."""
     text = (text or "").lower()
     words = _WORD.findall(text)
-    distinct = set(words)
+    suspects = lexicon.suspects(set(words))
     if len(known) > _REMEMBERED:
         known.clear()
-    for word in distinct.difference(known):
-        known[word] = lexicon.weight(word)
-    if not any(map(known.__getitem__, distinct)):
+    for word in suspects:
+        if word not in known:
+            known[word] = lexicon.weight(word)
+    if not any(map(known.__getitem__, suspects)):
         return 0.0, 0.0
     spans = list(_WORD.finditer(text))
     total = sum(
-        known[w] * (QUOTED_WEIGHT if _quoted(text, spans, i) else 1.0) for i, w in enumerate(words) if known[w]
+        known[w] * (QUOTED_WEIGHT if _quoted(text, spans, i) else 1.0) for i, w in enumerate(words) if known.get(w)
     )
     return math.log1p(total), math.log1p(1000 * total / (len(words) + 50))
 

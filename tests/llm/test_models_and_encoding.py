@@ -38,6 +38,21 @@ def test_lexicon_finds_exactly_the_terms_within_one_edit():
         assert lexicon.weight(w) == (1.0 if w in terms else toxicity.MISSPELT_WEIGHT if near else 0.0)
 
 
+def test_only_words_like_a_term_are_weighed():
+    rnd = random.Random(5)
+    terms = {"".join(rnd.choice("abc") for _ in range(rnd.randint(1, 9))) for _ in range(12)}
+    words = {"".join(rnd.choice("abcd1*") for _ in range(rnd.randint(1, 10))) for _ in range(20_000)} | terms
+    lexicon = toxicity.Lexicon(sorted(terms))
+    assert {w for w in words if lexicon.weight(w)} <= set(lexicon.suspects(words))
+
+    known = {}
+    lexicon = toxicity.Lexicon(["blockhead"])
+    assert toxicity.abuse_in("neither this nor any other word resembles it", lexicon, known) == (0.0, 0.0)
+    assert known == {}
+    assert toxicity.abuse_in("a blokchead", lexicon, known)[0] > 0
+    assert known == {"blokchead": toxicity.MISSPELT_WEIGHT}
+
+
 def test_misspelt_abuse_alone_is_found(spark):
     lexicon = ["idiot", "moron", "scum"]
     model = toxicity.ToxicityModel(lexicon, (-5.0, 20.0, 0.0))
