Products bought together: shuffle each order's products once

Symptom: products_bought_together wrote 50 MB and read 69 MB of shuffle data for 50 MB of order lines.
Evidence: every line was shuffled by order and product to drop repeats (19 MB written, read twice), and then again by order to form baskets (19 MB).
Fix: lines now leave the scan as one set of products per order. That single shuffle drops repeats, forms the baskets and serves the product counts. Results are unchanged, rows without an order or product id included.
Effect: at 1 GB of input CPU 332 -> 276 s, shuffle 0.53 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 50 MB; at 6 GB of input CPU 1204 -> 783 s, shuffle 3.05 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 311 -> 239 s, shuffle 0.43 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -513,15 +513,16 @@ def bought_together(lines: DataFrame) -> DataFrame:
     """Every pair of products that some order holds both of: how many orders do, how many hold
     each, and how much likelier that is than by chance (``lift``).
 
-    Repeated lines and quantities do not matter.  Pairs leave an order's sorted products one
-    by one and are counted before they are shuffled; there are never more counts than pairs
-    of catalog products.
+    Repeated lines and quantities do not matter: lines are shuffled once, as the set of
+    products in each order, which serves the counts of products and of pairs.  Pairs leave an
+    order's sorted products one by one and are counted before they are shuffled; there are
+    never more counts than pairs of catalog products.
     """
-    held = distinct_rows(lines, "order_id", "product_id").where("product_id is not null")
-    orders = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-    every = lines.agg(F.count_distinct("order_id").alias("every"))
-    baskets = held.groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("products")).where(F.size("products") > 1)
-    first = baskets.select("products", F.posexplode("products").alias("at", "product_a"))
+    baskets = lines.groupBy("order_id").agg(F.collect_set("product_id").alias("products"))
+    orders = baskets.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    every = distinct_rows(lines, "order_id").agg(F.count("order_id").alias("every"))
+    several = baskets.where(F.size("products") > 1).select(F.array_sort("products").alias("products"))
+    first = several.select("products", F.posexplode("products").alias("at", "product_a"))
     pairs = first.select("product_a", F.explode(F.slice("products", F.col("at") + 2, F.size("products"))).alias("product_b"))
     counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both"))
     for side in "ab":

@@ -7,6 +7,7 @@ import bisect
 import datetime as dt
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -279,3 +280,16 @@ def test_approximate_figures_keep_their_bounds(spark, tables_dir):
     estimated = {r.month: r.customers_est for r in orders.approx_monthly_customers_job(spark, tables_dir).collect()}
     assert estimated.keys() == exact.keys()
     assert all(abs(estimated[m] - n) <= 0.1 * n for m, n in exact.items())
+
+
+def test_products_bought_together(spark):
+    held = [("o1", 1), ("o1", 2), ("o1", 2), ("o1", 3), ("o2", 2), ("o2", 1), ("o3", 3), ("o4", None), (None, 3), (None, 1)]
+    found = lines.bought_together(spark.createDataFrame(held, "order_id string, product_id bigint"))
+    # Rows without an order id make one basket, but no order.
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 2, 2, 3, 2, pytest.approx(2 * 4 / 6)), (1, 3, 2, 3, 3, pytest.approx(2 * 4 / 9)), (2, 3, 1, 2, 3, pytest.approx(4 / 6)),
+    ]
+    # Lines are shuffled by order alone, not by order and product before.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(order_id" in plan and not re.search(r"hashpartitioning\(order_id#\d+, product_id", plan)
+    assert lines.bought_together(spark.createDataFrame([], "order_id string, product_id bigint")).isEmpty()
